@@ -2,8 +2,8 @@
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
 task. Here rows are range-partitioned on the (key, order) columns, each task
-numbers its own sorted rows, and a small table of per-partition totals gives
-each partition its starting offset. The offsets table has at most a few rows
+numbers its own sorted rows, the numbered rows are checkpointed, and a small
+table of per-partition totals gives each partition its starting offset. The offsets table has at most a few rows
 per partition (only keys that straddle a partition boundary carry over), so
 it is broadcast. A key holding a third of all rows is spread over many range
 partitions instead of landing in one task.
@@ -69,7 +69,10 @@ def with_ordinal(
                 carry[()] = int(pdf["_local"].iloc[-1])
             yield pdf
 
-    numbered = staged.mapInPandas(number, out_schema)
+    # Range bounds come from a sample, so the numbered rows are written to the
+    # checkpoint folder once; the offsets and the final join then read the
+    # same partitioning (and a lost executor cannot renumber them).
+    numbered = staged.mapInPandas(number, out_schema).checkpoint()
     totals = numbered.groupBy("_pid", *keys).agg(F.sum("_w").alias("_tot"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

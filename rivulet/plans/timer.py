@@ -46,3 +46,13 @@ def run_request_transform(spark: SparkSession, base: str) -> DataFrame:
 
 def run_request_reply(spark: SparkSession, base: str) -> DataFrame:
     return request_reply(read_table(spark, base, "rpc_requests"))
+
+
+# DuckDB statement of request_reply: only function 'test' exactly answers, retries once.
+REQUEST_REPLY_SQL = (
+    "SELECT request_id, CASE WHEN function = 'test' AND args IS NOT NULL THEN args || '!!!!' END AS result "
+    "FROM (SELECT DISTINCT request_id, function, args FROM rpc_requests)"
+)
+
+# DuckDB statement of request_transform: every row, retries included.
+REQUEST_TRANSFORM_SQL = "SELECT request_id, args || '!!!!' AS result FROM rpc_requests"

@@ -113,3 +113,34 @@ def run_sliding_count_window(spark: SparkSession, base: str) -> DataFrame:
 
 def run_per_event_window(spark: SparkSession, base: str) -> DataFrame:
     return per_event_window(events(spark, base), 10)
+
+
+_KEPT_EVENTS_SQL = (
+    "SELECT DISTINCT event_id, ts, word, arrived_at FROM word_events WHERE ts IS NOT NULL AND word IS NOT NULL"
+)
+
+# DuckDB statement of tumbling_time_window: 50 s windows aligned to the epoch.
+TUMBLING_TIME_WINDOW_SQL = f"""
+WITH e AS ({_KEPT_EVENTS_SQL}),
+w AS (SELECT word, (epoch_us(ts) // 50000000) * 50000000 AS s FROM e)
+SELECT to_timestamp(s // 1000000) AS window_start, to_timestamp(s // 1000000 + 50) AS window_end, word, count(*) AS cnt
+FROM w GROUP BY s, word
+"""
+
+# DuckDB statement of window_word_count: each row in its five 50 s windows sliding by 10 s.
+WINDOW_WORD_COUNT_SQL = f"""
+WITH e AS ({_KEPT_EVENTS_SQL}),
+w AS (SELECT word, (epoch_us(ts) // 10000000 + 1 + unnest(range(5))) * 10 AS end_s FROM e)
+SELECT to_timestamp(end_s - 50) AS window_start, to_timestamp(end_s) AS window_end, word, count(*) AS cnt
+FROM w GROUP BY end_s, word
+"""
+
+# DuckDB statement of late_event_report: rows arriving at or after window end + 60 s.
+LATE_EVENT_REPORT_SQL = f"""
+WITH e AS ({_KEPT_EVENTS_SQL}),
+w AS (SELECT word, arrived_at, (epoch_us(ts) // 10000000 + 1 + unnest(range(5))) * 10 AS end_s FROM e)
+SELECT to_timestamp(end_s - 50) AS window_start, to_timestamp(end_s) AS window_end, word,
+       count(*) FILTER (WHERE epoch_us(arrived_at) >= (end_s + 60) * 1000000) AS late, count(*) AS cnt
+FROM w GROUP BY end_s, word
+HAVING count(*) FILTER (WHERE epoch_us(arrived_at) >= (end_s + 60) * 1000000) > 0
+"""

@@ -92,3 +92,13 @@ def run_page_fetch(spark: SparkSession, base: str) -> DataFrame:
 
 def run_fetch_failures(spark: SparkSession, base: str) -> DataFrame:
     return fetch_failures(_results(spark, base))
+
+
+# DuckDB statement of word_count over the word_rows table: rows, not the count column.
+WORD_COUNT_SQL = "SELECT word, count(word) AS cnt FROM (SELECT DISTINCT seq, word, count FROM word_rows) GROUP BY word"
+
+# DuckDB statement of rank_by_count: cnt descending, word by code point, null word last.
+RANK_BY_COUNT_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY cnt DESC, word ASC NULLS LAST) AS INTEGER) AS rank, word, cnt "
+    f"FROM ({WORD_COUNT_SQL})"
+)
