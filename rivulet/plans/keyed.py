@@ -49,3 +49,10 @@ SELECT row_key,
        max(CASE WHEN family = 'cf' AND qualifier = 'count' THEN value END) AS count
 FROM ranked WHERE r = 1 GROUP BY row_key
 """
+
+
+def run_flat_map(spark: SparkSession, base: str) -> DataFrame:
+    """Requests split into tokens by a user row function."""
+    from rivulet.operators.udfs import flat_map, tokens_of_args
+
+    return flat_map(read_table(spark, base, "rpc_requests"), tokens_of_args, "request_id long, pos int, token string")

@@ -144,3 +144,11 @@ SELECT to_timestamp(end_s - 50) AS window_start, to_timestamp(end_s) AS window_e
 FROM w GROUP BY end_s, word
 HAVING count(*) FILTER (WHERE epoch_us(arrived_at) >= (end_s + 60) * 1000000) > 0
 """
+
+
+def run_window_apply(spark: SparkSession, base: str) -> DataFrame:
+    """A user window function per window and word: rows, new rows, arrival spread."""
+    from rivulet.operators.udfs import arrival_spread, window_apply
+
+    schema = "window_start timestamp, window_end timestamp, word string, rows long, new_rows long, spread_s double"
+    return window_apply(events(spark, base), arrival_spread, schema, ["word"], LENGTH_S, SLIDE_S)

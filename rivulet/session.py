@@ -47,3 +47,36 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows; reads at most limit + 1."""
     return df.limit(limit + 1).count() <= limit
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rivulet`` importable in Python workers by adding it as a zip to the context.
+
+    User functions defined in the library are pickled by reference, so the
+    workers must be able to import the package. The zip is written once per
+    Spark application under the work root.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    root = work_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if not local_root.startswith("/"):
+        local_root = tempfile.mkdtemp(prefix="rivulet-zip-")
+    target = os.path.join(local_root, f"rivulet-{uuid.uuid4().hex[:8]}.zip")
+    os.makedirs(local_root, exist_ok=True)
+    with zipfile.ZipFile(target, "w") as zf:
+        for here, _dirs, names in os.walk(pkg):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(here, n)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
