@@ -81,3 +81,24 @@ def arrival_spread(pdf: pd.DataFrame) -> pd.DataFrame:
             "spread_s": [float((a.max() - a.min()).total_seconds())],
         }
     )
+
+
+def stateful_map(stream: DataFrame, keys: list[str], fn, out_schema: str, state_schema: str,
+                 mode: str = "update", timeout: str = "NoTimeout") -> DataFrame:
+    """Run user code with per-key state kept by Spark across micro-batches and restarts.
+
+    ``fn(key, batches, state)`` follows ``applyInPandasWithState``: it reads
+    and updates ``state`` and yields output frames of ``out_schema``. The
+    state lives in the query's checkpoint, so a restart continues from it.
+    """
+    ship_package(stream.sparkSession)
+    return stream.groupBy(*keys).applyInPandasWithState(fn, out_schema, state_schema, mode, timeout)
+
+
+def running_counter(key: tuple, batches, state) -> Iterator[pd.DataFrame]:
+    """Example stateful function: how many rows each key has seen so far."""
+    seen = state.get[0] if state.exists else 0
+    for pdf in batches:
+        seen += len(pdf)
+    state.update((seen,))
+    yield pd.DataFrame({"word": [key[0]], "seen": [seen]})

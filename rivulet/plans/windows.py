@@ -146,6 +146,13 @@ HAVING count(*) FILTER (WHERE epoch_us(arrived_at) >= (end_s + 60) * 1000000) >
 """
 
 
+def run_approx_window_top_n(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate per-window top 3 from Misra-Gries summaries with eps = 0.001."""
+    from rivulet.operators.sketches import approx_window_top_n
+
+    return approx_window_top_n(events(spark, base), LENGTH_S, SLIDE_S, TOP_N, 0.001)
+
+
 def run_window_apply(spark: SparkSession, base: str) -> DataFrame:
     """A user window function per window and word: rows, new rows, arrival spread."""
     from rivulet.operators.udfs import arrival_spread, window_apply

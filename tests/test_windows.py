@@ -117,3 +117,28 @@ def test_ordinal_matches_brute_force(spark):
         ordered = sorted((v, i) for i, k, v in rows if k == key)
         for n, (_, i) in enumerate(ordered, start=1):
             assert got[i] == n
+
+
+def test_approx_top_n_bounds_with_small_summaries(spark):
+    import collections
+    import random
+
+    from rivulet.operators.sketches import approx_window_top_n
+
+    rnd = random.Random(3)
+    # one busy window: a few heavy words and a long tail, more distinct words than counters
+    words = ["h1"] * 60 + ["h2"] * 45 + ["h3"] * 30 + [f"t{rnd.randint(0, 80)}" for _ in range(200)]
+    rnd.shuffle(words)
+    rows = [(i, ts(100 + (i % 9)), w, ts(100)) for i, w in enumerate(words)]
+    df = spark.createDataFrame(rows, "event_id long, ts timestamp, word string, arrived_at timestamp").repartition(3)
+    eps = 0.05
+    got = approx_window_top_n(df, 50, 10, 3, eps).where(secs(F.col("window_end")) == 110).orderBy("rank").collect()
+    exact = collections.Counter(words)
+    n = len(words)
+    c3 = sorted(exact.values(), reverse=True)[2]
+    assert len(got) == 3
+    for r in got:
+        assert exact[r.word] - eps * n <= r.est <= exact[r.word]
+        assert exact[r.word] >= c3 - 2 * eps * n
+    returned = {r.word for r in got}
+    assert all(w in returned for w, c in exact.items() if c > c3 + 2 * eps * n)
