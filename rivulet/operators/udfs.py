@@ -44,20 +44,56 @@ def window_apply(
     """Run ``fn`` on the rows of every (window, keys) group.
 
     ``fn`` gets a pandas frame with columns window_start, window_end, the
-    keys, the event columns and ``change`` ('new' for rows in the window's
-    last slide, else 'current'). Grouping by keys as well as the window keeps
-    each group bounded when one window holds many rows.
+    event columns and ``change``: 'current' and 'new' rows are in the window
+    ('new' ones arrived in its last slide), 'expired' rows left it since the
+    previous window. It returns a frame of ``schema``. Rows are hash
+    partitioned by (window, keys) and sorted, and each task walks its groups
+    in one pass: a group is handed to ``fn`` as soon as it is complete, so a
+    task holds one group and one Arrow batch at a time, and Python is started
+    once per task rather than once per group.
     """
     ship_package(events.sparkSession)
+    out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    names = [f.name for f in out_schema.fields]
     w = F.window("ts", f"{int(length_s)} seconds", f"{int(slide_s)} seconds")
-    rows = events.select(w.alias("w"), "*").select(
+    current = events.select(w.alias("w"), "*").select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *events.columns
-    )
-    rows = rows.withColumn(
+    ).withColumn(
         "change",
         F.when(F.col("ts") >= F.col("window_end") - F.expr(f"INTERVAL {int(slide_s)} SECONDS"), F.lit("new")).otherwise(F.lit("current")),
     )
-    return rows.groupBy("window_start", "window_end", *keys).applyInPandas(fn, schema)
+    # a row expires from the first window that starts after its slide
+    slide_us, length_us = int(slide_s) * 1_000_000, int(length_s) * 1_000_000
+    gone_start = (F.floor(F.unix_micros("ts") / slide_us) + 1) * slide_us
+    expired = events.where(F.col("ts").isNotNull()).select(
+        F.timestamp_micros(gone_start).alias("window_start"),
+        F.timestamp_micros(gone_start + length_us).alias("window_end"),
+        *events.columns,
+    ).withColumn("change", F.lit("expired"))
+    rows = current.unionByName(expired)
+    group_cols = ["window_start", *keys]
+    ordered = rows.repartition(*[F.col(c) for c in group_cols]).sortWithinPartitions(*group_cols)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf.iloc[-1]
+            tail = pd.Series(True, index=pdf.index)
+            for c in group_cols:
+                same = (pdf[c] == last[c]) | (pdf[c].isna() & pd.isna(last[c]))
+                tail &= same
+            done, carry = pdf[~tail], pdf[tail]
+            if not done.empty:
+                parts = [fn(g) for _, g in done.groupby(group_cols, sort=False, dropna=False)]
+                yield pd.concat(parts, ignore_index=True)[names]
+        if carry is not None and not carry.empty:
+            yield fn(carry)[names]
+
+    return ordered.mapInPandas(run, out_schema)
 
 
 def tokens_of_args(rec: dict) -> Iterable[tuple]:
@@ -68,17 +104,20 @@ def tokens_of_args(rec: dict) -> Iterable[tuple]:
     return [(rec["request_id"], i, tok) for i, tok in enumerate(args.split(), start=1)]
 
 
-def arrival_spread(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Example window function: rows, new rows and the arrival spread of a window's word."""
-    a = pdf["arrived_at"]
+def window_summary(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Example window function: size, new and expired rows, distinct words and the top word."""
+    inside = pdf[pdf["change"] != "expired"]
+    counts = inside["word"].value_counts()
+    top = counts[counts == counts.max()].sort_index().index[0] if len(counts) else None
     return pd.DataFrame(
         {
             "window_start": [pdf["window_start"].iloc[0]],
             "window_end": [pdf["window_end"].iloc[0]],
-            "word": [pdf["word"].iloc[0]],
-            "rows": [len(pdf)],
+            "size": [len(inside)],
             "new_rows": [int((pdf["change"] == "new").sum())],
-            "spread_s": [float((a.max() - a.min()).total_seconds())],
+            "expired_rows": [int((pdf["change"] == "expired").sum())],
+            "words": [int(counts.size)],
+            "top_word": [top],
         }
     )
 

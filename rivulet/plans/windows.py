@@ -154,8 +154,9 @@ def run_approx_window_top_n(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_window_apply(spark: SparkSession, base: str) -> DataFrame:
-    """A user window function per window and word: rows, new rows, arrival spread."""
-    from rivulet.operators.udfs import arrival_spread, window_apply
+    """A user function over each window's current, new and expired rows."""
+    from rivulet.operators.udfs import window_apply, window_summary
 
-    schema = "window_start timestamp, window_end timestamp, word string, rows long, new_rows long, spread_s double"
-    return window_apply(events(spark, base), arrival_spread, schema, ["word"], LENGTH_S, SLIDE_S)
+    schema = ("window_start timestamp, window_end timestamp, size long, new_rows long, expired_rows long, "
+              "words long, top_word string")
+    return window_apply(events(spark, base), window_summary, schema, [], LENGTH_S, SLIDE_S)

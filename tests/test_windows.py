@@ -142,3 +142,15 @@ def test_approx_top_n_bounds_with_small_summaries(spark):
         assert exact[r.word] >= c3 - 2 * eps * n
     returned = {r.word for r in got}
     assert all(w in returned for w, c in exact.items() if c > c3 + 2 * eps * n)
+
+
+def test_window_apply_sees_current_new_and_expired_rows(events):
+    from rivulet.operators.udfs import window_apply, window_summary
+
+    schema = ("window_start timestamp, window_end timestamp, size long, new_rows long, expired_rows long, "
+              "words long, top_word string")
+    got = {int(r.window_end.timestamp()): (r.size, r.new_rows, r.expired_rows, r.top_word)
+           for r in window_apply(events, window_summary, schema, [], 50, 10).collect()}
+    want = {int(r.window_end.timestamp()): (r.size, r.new_rows, r.expired_rows) for r in window_sizes(events, 50, 10).collect()}
+    assert {e: v[:3] for e, v in got.items()} == want
+    assert got[20][3] == "bb" and got[110][0] == 0
