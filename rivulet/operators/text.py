@@ -66,49 +66,60 @@ def segment_words(paragraphs: DataFrame, dictionary: DataFrame | None = None) ->
     Text is lower-cased and cut into maximal letter/digit runs; Han stretches
     inside a run are split by forward longest match against ``dictionary``
     (column ``word``, trimmed), falling back to one character; other stretches
-    are words as they stand. Dictionary lookups are a join on candidate
-    substrings, so the dictionary never has to fit in Python memory.
+    are words as they stand.
+
+    Plan: each stretch becomes one mark row (carrying its text) plus one row
+    per 2..k-character substring of a Han stretch; a left join with the
+    dictionary (broadcast when small) keeps the marks and the substrings that
+    are words. One hash exchange on the paragraph then serves both the
+    per-stretch grouping and the word numbering, and the longest-match walk
+    runs as a higher-order function over each stretch's sorted matches.
     """
     key = ["page_id", "pos", "s_idx"]
-    parts = paragraphs.select(
-        "page_id", "pos", F.posexplode(stretches(F.col("str"))).alias("s_idx", "stretch")
-    ).withColumn("han", is_han(F.col("stretch")))
-    other = parts.where(~F.col("han")).select(*key, F.lit(0).alias("start"), F.col("stretch").alias("word"))
-    han = parts.where(F.col("han")).select(*key, "stretch", F.char_length("stretch").alias("n"))
-
     max_len = 1
     words = None
     if dictionary is not None:
-        words = dictionary.select(F.trim(F.col("word")).alias("cand")).where(F.char_length("cand") >= 2).distinct()
-        max_len = words.agg(F.max(F.char_length("cand"))).first()[0] or 1
+        words = dictionary.select(F.trim(F.col("word")).alias("dict_word")).where(F.char_length("dict_word") >= 2).distinct()
+        max_len = words.agg(F.max(F.char_length("dict_word"))).first()[0] or 1
 
+    parts = paragraphs.select(
+        "page_id", "pos", F.posexplode(stretches(F.col("str"))).alias("s_idx", "stretch")
+    ).withColumn("n", F.char_length("stretch"))
+    mark = F.array(F.struct(F.lit(-1).alias("i"), F.lit(0).alias("L"),
+                            F.lit(None).cast("string").alias("cand"), F.col("stretch").alias("text")))
     if max_len >= 2:
-        # every substring of 2..max_len characters is a candidate dictionary word
-        cands = (
-            han.select(*key, "stretch", "n")
-            .withColumn("i", F.explode(F.when(F.col("n") >= 2, F.sequence(F.lit(0), F.col("n") - 2))))
-            .withColumn("L", F.explode(F.sequence(F.lit(2), F.least(F.lit(max_len), F.col("n") - F.col("i")))))
-            .select(*key, "i", "L", F.expr("substring(stretch, i + 1, L)").alias("cand"))
-        )
-        hits = cands.join(maybe_broadcast(words), "cand").select(*key, "i", (-F.col("L")).alias("nl"))
-        marks = han.select(*key, F.lit(-1).alias("i"), F.lit(0).alias("nl"), "stretch", "n")
-        rows = hits.select(*key, "i", "nl", F.lit(None).cast("string").alias("stretch"), F.lit(None).cast("int").alias("n"))
-        grouped = rows.unionByName(marks).groupBy(*key).agg(
-            F.max("stretch").alias("stretch"),
-            F.max("n").alias("n"),
-            F.sort_array(F.collect_list(F.when(F.col("i") >= 0, F.struct("i", "nl")))).alias("m"),
-        )
-        pieces = grouped.select(*key, "stretch", F.explode(F.expr(_walk_expr("n"))).alias("p"))
+        cands = F.flatten(F.transform(
+            F.sequence(F.lit(0), F.col("n") - 2),
+            lambda i: F.transform(
+                F.sequence(F.lit(2), F.least(F.lit(max_len), F.col("n") - i)),
+                lambda ln: F.struct(i.alias("i"), ln.alias("L"), F.substring(F.col("stretch"), i + 1, ln).alias("cand"),
+                                    F.lit(None).cast("string").alias("text")),
+            ),
+        ))
+        items_arr = F.when(is_han(F.col("stretch")) & (F.col("n") >= 2), F.concat(mark, cands)).otherwise(mark)
     else:
-        pieces = han.select(
-            *key, "stretch", F.explode(F.expr("transform(sequence(0, n - 1), j -> named_struct('s', j, 'l', 1))")).alias("p")
+        items_arr = mark
+    items = parts.select(*key, F.explode(items_arr).alias("it")).select(*key, "it.*")
+    if max_len >= 2:
+        items = items.join(maybe_broadcast(words), F.col("cand") == F.col("dict_word"), "left").where(
+            (F.col("i") < 0) | F.col("dict_word").isNotNull()
         )
-    han_words = pieces.select(
+    grouped = (
+        items.repartition("page_id", "pos")
+        .groupBy(*key)
+        .agg(
+            F.max("text").alias("stretch"),
+            F.sort_array(F.collect_list(F.when(F.col("i") >= 0, F.struct(F.col("i"), (-F.col("L")).alias("nl"))))).alias("m"),
+        )
+        .withColumn("n", F.char_length("stretch"))
+    )
+    whole = F.array(F.struct(F.lit(0).alias("s"), F.col("n").alias("l")))
+    pieces = F.when(is_han(F.col("stretch")), F.expr(_walk_expr("n"))).otherwise(whole)
+    exploded = grouped.select(*key, "stretch", F.explode(pieces).alias("p")).select(
         *key, F.col("p.s").alias("start"), F.expr("substring(stretch, p.s + 1, p.l)").alias("word")
     )
-    all_words = other.unionByName(han_words)
     order = Window.partitionBy("page_id", "pos").orderBy("s_idx", "start")
-    return all_words.select(
+    return exploded.select(
         "page_id", "pos", F.row_number().over(order).cast("int").alias("word_pos"), "word"
     )
 
