@@ -105,11 +105,6 @@ def route_by_source(rows: DataFrame, period_s: int = 5) -> DataFrame:
     return ticks.unionByName(data)
 
 
-def data_rows(routed: DataFrame) -> DataFrame:
-    """The rows whose source is exactly 'data'."""
-    return routed.where(F.col("source") == F.lit("data"))
-
-
 def tick_timeline(rows: DataFrame, first_s: int = 5, second_s: int = 10) -> DataFrame:
     """(line_no, ts, line): data lines interleaved with two stages' tick lines.
 

@@ -88,11 +88,6 @@ def late_event_report(
     )
 
 
-def counted_in_window(rows: DataFrame, delay_s: int) -> Column:
-    """A row counts in window ``w`` when it arrived before the window's close."""
-    return F.col("arrived_at") < F.col("w.end") + F.expr(f"INTERVAL {int(delay_s)} SECONDS")
-
-
 def window_changes(events: DataFrame, length_s: int = 50, slide_s: int = 10) -> DataFrame:
     """(window_end, change, event_id, word): rows new at a firing and rows expired from it.
 

@@ -1,7 +1,5 @@
 """Paragraph extraction, segmentation, stop words and word counts on small built rows."""
 
-from pyspark.sql import functions as F
-
 from rivulet.operators.text import paragraph_extract, rank_by_count, segment_words, stopword_filter, word_count
 
 
