@@ -59,13 +59,26 @@ def run_available(
     handler: Callable[[DataFrame, int], None] | None = None,
     sink_path: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
-    """Process everything available now, then stop; resumes from ``checkpoint``."""
+    """Process everything available now, then stop; resumes from ``checkpoint``.
+
+    A stateful query fixes its number of state partitions when it first
+    starts, from ``spark.sql.shuffle.partitions``; that setting is applied
+    here (default: the cluster's parallelism) only while the query starts,
+    and a restart keeps the number stored in the checkpoint.
+    """
+    spark = stream.sparkSession
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).trigger(availableNow=True)
-    if handler is not None:
-        query: StreamingQuery = writer.foreachBatch(handler).start()
-    else:
-        query = writer.format("parquet").start(sink_path)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        if handler is not None:
+            query: StreamingQuery = writer.foreachBatch(handler).start()
+        else:
+            query = writer.format("parquet").start(sink_path)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
