@@ -25,7 +25,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    out.saved_in = path
+    return out
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files of a stage that ``saved`` wrote in this run, once later stages are saved themselves."""
+    context = df.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(df.saved_in)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def map_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import map_arrow, read_columns, saved
+from rivulet.llm.common import discard, map_arrow, read_columns, saved
 
 LENGTH = 200
 GRAM = 32
@@ -130,6 +130,7 @@ def refine(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     buckets = saved(rows.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("context") != F.max("context")).alias("open"))
                     .where("n > 1").select("bucket", "open"), "repeat-buckets")
     hits = saved(rows.join(buckets, "bucket"), "repeat-hits")
+    discard(rows)
     contents = saved(hits.groupBy("bucket", "context").agg(
         F.count("*").alias("n"), F.first("open").alias("open"), F.min(F.struct("key", "base", "start", "end")).alias("one")),
         "repeat-contents")
