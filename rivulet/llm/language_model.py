@@ -40,6 +40,7 @@ FREQUENT = 4096
 MEMORY_SHARE, COUNT_SHARE = 0.1, 0.85
 # Bytes of text for each bucket of words.
 BUCKET_BYTES = 64 << 20
+BLOCK_DOCS = 2000  # documents packed together
 PART = 1 << 18  # table entries in one row when tables are added up
 DOCUMENTS, FREQUENT_WORDS = -2, -1  # in place of a bucket
 
@@ -73,7 +74,7 @@ def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int) -> DataFra
 
     def each(batches):
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in (whole.slice(k, BLOCK_DOCS) for whole in batches for k in range(0, len(whole), BLOCK_DOCS)):
             numbers = defaultdict()
             numbers.default_factory = numbers.__len__
             doc_ids, held_out = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), bool)
