@@ -39,7 +39,7 @@ FREQUENT = 4096
 # Shares of the predictor from the document so far, and of the training counts in the rest.
 MEMORY_SHARE, COUNT_SHARE = 0.1, 0.85
 # Bytes of text for each bucket of words.
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 32 << 20
 BLOCK_DOCS = 2000  # documents packed together
 PART = 1 << 18  # table entries in one row when tables are added up
 DOCUMENTS, FREQUENT_WORDS = -2, -1  # in place of a bucket
