@@ -54,6 +54,9 @@ def decode_char_refs(text: Column) -> Column:
         char = F.when(code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF), _code_point_text(code))
         return F.when(char.isNull(), acc).otherwise(F.replace(acc, ref, char))
 
+    # References to "&" come last, so that what they form is not decoded again.
+    ampersand = lambda ref: ref.rlike("^&#(0*38|[xX]0*26);$")
+    refs = F.concat(F.filter(refs, lambda ref: ~ampersand(ref)), F.filter(refs, ampersand))
     out = F.aggregate(refs, out, one)
     return F.replace(out, F.lit("&amp;"), F.lit("&"))
 

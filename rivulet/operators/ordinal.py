@@ -14,10 +14,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rivulet.session import work_root
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,7 +43,8 @@ def with_ordinal(
     spark = df.sparkSession
     keys = list(keys)
     order_cols = [_col(c) for c in order]
-    n = partitions or max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    work_root(spark)
     w = (weight if weight is not None else F.lit(1)).cast("long")
     staged = (
         df.withColumn("_w", w)
@@ -50,29 +54,29 @@ def with_ordinal(
     )
     out_schema = StructType(staged.schema.fields + [StructField("_local", LongType(), True)])
 
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Only weights and keys become Python values; all columns pass through as they are.
         carry: dict = {}
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if not batch.num_rows:
                 continue
+            weights = pd.Series(batch.column("_w").to_pylist())
             if keys:
-                grp = pdf[keys].astype(object).where(pdf[keys].notna(), None)
-                group_key = list(zip(*[grp[k] for k in keys]))
-                part = pd.Series(group_key, index=pdf.index)
-                local = pdf["_w"].groupby(part, sort=False).cumsum()
-                base = part.map(lambda g: carry.get(g, 0))
-                pdf["_local"] = local + base
-                last = pdf.assign(_g=part).groupby("_g", sort=False)["_local"].last()
-                carry.update(last.to_dict())
+                part = pd.Series(list(zip(*[batch.column(k).to_pylist() for k in keys])))
+                local = weights.groupby(part, sort=False).cumsum() + part.map(lambda g: carry.get(g, 0))
+                carry.update(local.groupby(part, sort=False).last().to_dict())
             else:
-                pdf["_local"] = pdf["_w"].cumsum() + carry.get((), 0)
-                carry[()] = int(pdf["_local"].iloc[-1])
-            yield pdf
+                local = weights.cumsum() + carry.get((), 0)
+                carry[()] = int(local.iloc[-1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(local, pa.int64())], names=[*batch.schema.names, "_local"])
 
     # Range bounds come from a sample, so the numbered rows are written to the
     # checkpoint folder once; the offsets and the final join then read the
     # same partitioning (and a lost executor cannot renumber them).
-    numbered = staged.mapInPandas(number, out_schema).checkpoint()
+    if keys or weight is not None:
+        numbered = staged.mapInArrow(number, out_schema).checkpoint()
+    else:  # the low 33 bits count the rows of a partition from 0
+        numbered = staged.withColumn("_local", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) + 1).checkpoint()
     totals = numbered.groupBy("_pid", *keys).agg(F.sum("_w").alias("_tot"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -22,7 +22,7 @@ from rivulet.operators.windows import from_micros
 from rivulet.session import ship_package
 
 
-def _summarise(k: int, slide_us: int, windows_per_row: int):
+def _summarise(k: int, slide_us: int, windows_per_row: int, n: int):
     """Per-task summaries: exact counts per batch folded into at most k counters per window."""
 
     def reduce(frame: pd.DataFrame) -> pd.DataFrame:
@@ -33,8 +33,8 @@ def _summarise(k: int, slide_us: int, windows_per_row: int):
             return frame
         big = big.assign(r=big.groupby("e")["c"].rank(method="first", ascending=False))
         cut = big[big["r"] == k + 1].set_index("e")["c"]
-        big = big.assign(c=big["c"] - big["e"].map(cut))
-        return pd.concat([frame[sizes <= k], big[big["c"] > 0].drop(columns="r")])
+        big = big.assign(c=(big["c"] - big["e"].map(cut)).clip(lower=0))
+        return pd.concat([frame[sizes <= k], big[(big["c"] > 0) | (big["r"] <= n)].drop(columns="r")])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.DataFrame({"e": pd.Series(dtype="int64"), "word": pd.Series(dtype=object), "c": pd.Series(dtype="int64")})
@@ -59,14 +59,15 @@ def approx_window_top_n(
     slide_us = int(slide_s) * 1_000_000
     rows = events.select(F.unix_micros("ts").alias("t_us"), "word")
     schema = "e long, word string, c long"
-    summaries = rows.mapInPandas(_summarise(k, slide_us, int(length_s // slide_s)), schema)
+    summaries = rows.mapInPandas(_summarise(k, slide_us, int(length_s // slide_s), n), schema)
     # merge: add the counters of all tasks, then subtract each window's
-    # (k+1)-th largest counter and keep what stays positive
+    # (k+1)-th largest counter and keep what stays positive, and n words at least
     summed = summaries.groupBy("e", "word").agg(F.sum("c").alias("c"))
     by_size = Window.partitionBy("e").orderBy(F.col("c").desc(), F.col("word").asc())
     ranked = summed.withColumn("r", F.row_number().over(by_size))
     cut = F.max(F.when(F.col("r") == k + 1, F.col("c"))).over(Window.partitionBy("e"))
-    merged = ranked.withColumn("est", F.col("c") - F.coalesce(cut, F.lit(0))).where(F.col("est") > 0)
+    merged = ranked.withColumn("est", F.greatest(F.col("c") - F.coalesce(cut, F.lit(0)), F.lit(0))).where(
+        (F.col("est") > 0) | (F.col("r") <= n))
     order = Window.partitionBy("e").orderBy(F.col("est").desc(), F.col("word").asc())
     return (
         merged.withColumn("rank", F.row_number().over(order))

@@ -9,6 +9,8 @@ one partial row per task rather than one shuffled row per event.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +49,13 @@ def sliding_time_window(events: DataFrame, length_s: int = 50, slide_s: int = 10
 
 def window_word_count(events: DataFrame, length_s: int = 50, slide_s: int = 10) -> DataFrame:
     """(window_start, window_end, word, cnt) for every window and word with a row."""
-    w = F.window("ts", _interval(length_s), _interval(slide_s))
+    # Windows start and end between these units, so units are counted first and only counts are copied.
+    unit = F.window("ts", _interval(gcd(int(length_s), int(slide_s))))
+    counts = events.groupBy(unit.alias("u"), "word").agg(F.count(F.lit(1)).alias("n"))
+    w = F.window(F.col("u.start"), _interval(length_s), _interval(slide_s))
     return (
-        events.groupBy(w.alias("w"), "word")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+        counts.groupBy(w.alias("w"), "word")
+        .agg(F.sum("n").alias("cnt"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "cnt")
     )
 
