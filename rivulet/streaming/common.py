@@ -14,7 +14,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 
 def file_stream(spark: SparkSession, source_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -26,13 +25,16 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={int(batch_id)}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def read_batches(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """All batches written to ``folder`` (empty when none), without the batch column."""
-    try:
-        df = spark.read.parquet(folder)
-    except AnalysisException:
+    if not exists(spark, folder):
         return spark.createDataFrame([], schema)
-    return df.drop("batch")
+    return spark.read.schema(schema).parquet(folder).drop("batch")
 
 
 def latest_state(spark: SparkSession, folder: str, before: int, schema: StructType | str) -> DataFrame:

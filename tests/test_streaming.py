@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming.common import file_stream, read_batches, run_available
 from rivulet.streaming.counters import CountWindows, EventTimeTicks
-from rivulet.streaming.ingest import distinct_events, event_table
+from rivulet.streaming.ingest import MESSAGE_KEY, EachOnce
 from rivulet.streaming.windows import WindowOutputs, closed_window_counts, read_output
 
 ROWS = [(1, "aa"), (2, "aa"), (3, "bb"), (4, "cc"), (10, "bb"), (11, "bb"), (25, "dd"), (55, "cc"), (56, "cc")]
@@ -68,7 +68,8 @@ def test_count_windows_carry_across_batches(spark, tmp_path):
     rows = event_rows(ROWS)
     for part in (rows[:3], rows[3:7], rows[7:]):
         write_file(spark, part, schema, src)
-        run_available(event_table(file_stream(spark, src, schema)), ck, handler=CountWindows(out, state, 4))
+        run_available(file_stream(spark, src, schema), ck,
+                      handler=EachOnce(str(tmp_path / "rows"), ("event_id",), "arrived_at", CountWindows(out, state, 4)))
     got = {(r.window_no, r.word): r.cnt for r in read_batches(spark, out, "window_no long, word string, cnt long").collect()}
     assert got == {(0, "aa"): 2, (0, "bb"): 1, (0, "cc"): 1, (1, "bb"): 2, (1, "cc"): 1, (1, "dd"): 1}
 
@@ -79,9 +80,23 @@ def test_event_time_ticks_through_gaps(spark, tmp_path):
     # made-up sentences at seconds 1, 2, 3 and then, after a gap, 31
     for part in ([(1, ts(1), "x"), (2, ts(2), "y")], [(3, ts(3), "z"), (3, ts(3), "z")], [(4, ts(31), "w")]):
         write_file(spark, part, schema, src)
-        run_available(distinct_events(file_stream(spark, src, schema), "sentence_id", "ts"), ck,
-                      handler=EventTimeTicks(out, state, 5))
+        run_available(file_stream(spark, src, schema), ck,
+                      handler=EachOnce(str(tmp_path / "rows"), ("sentence_id",), "ts", EventTimeTicks(out, state, 5)))
     ticks = read_batches(spark, out, "tick_ts timestamp, num long, rows_seen long").collect()
     got = sorted((int(r.tick_ts.timestamp()), r.num, r.rows_seen) for r in ticks)
     assert got == [(5, 1, 3), (10, 2, 0), (15, 3, 0), (20, 4, 0), (25, 5, 0), (30, 6, 0)]
     assert collections.Counter(r.num for r in ticks) == collections.Counter(range(1, 7))
+
+
+def test_messages_of_a_lagging_partition_are_kept_and_copies_are_not(spark, tmp_path):
+    schema = SCHEMAS["url_messages"]
+    src, ck = str(tmp_path / "src"), str(tmp_path / "ck")
+    once = EachOnce(str(tmp_path / "rows"), MESSAGE_KEY, "produced_at")
+    first = [(1, 0, b"a", ts(100_000)), (2, 0, None, None), (2, 0, None, None)]
+    # partition 1 is more than a day behind; offset 1 of both partitions is not the same message
+    late = [(1, 1, b"b", ts(5)), (3, 1, b"c", ts(6)), (1, 0, b"a", ts(100_000))]
+    for part in (first, late, first + late, []):
+        write_file(spark, part, schema, src)
+        run_available(file_stream(spark, src, schema), ck, handler=once)
+    stored = once.read(spark.createDataFrame([], schema)).collect()
+    assert sorted((r.topic_partition, r.msg_offset) for r in stored) == [(0, 1), (0, 2), (1, 1), (1, 3)]
