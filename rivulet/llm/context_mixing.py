@@ -20,7 +20,7 @@ LONGEST_PREFIX = 32
 PREFIX_STEPS, TAIL_STEPS = np.array([1, 2, 3, 5, 9, 33, 257]), np.array([1, 4, 32])
 GATES = (len(PREFIX_STEPS) + 1) * (len(TAIL_STEPS) + 1)
 CELLS = 48  # of the refining table, over log-odds from -12 to 12
-AT_ONCE = 20_000  # words
+AT_ONCE = 4000  # words
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -52,15 +52,23 @@ def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray
     return data, starts, [*contexts, prefix]
 
 
-def slots(contexts: list[np.ndarray], node: np.ndarray) -> list[np.ndarray]:
-    """Table places of every context with the bits of the byte so far."""
-    return [(((c ^ node * _B) * _A) >> np.uint64(64 - bits)).astype(np.int64) for c, bits in zip(contexts, TABLE_BITS)]
+def steps(data: np.ndarray, contexts: list[np.ndarray]):
+    """(table places of every context, next bit) for the eight bits of every byte.
+
+    The places of four bits in a row lie next to each other, so that they are fetched from memory together.
+    """
+    before = np.ones(len(data), np.uint64)
+    for half in (data >> 4, data & 15):
+        near = [(((c ^ before * _B) * _A) >> np.uint64(64 - bits)).astype(np.int64) for c, bits in zip(contexts, TABLE_BITS)]
+        for shift in range(3, -1, -1):
+            node = ((half | 16) >> (shift + 1)).astype(np.int64)
+            yield [place ^ node for place in near], half >> shift & 1
+        before = half.astype(np.uint64) | np.uint64(16)
 
 
-def bits_of(data: np.ndarray):
-    """(bits so far with a leading one, next bit) for the eight bits of every byte."""
-    for shift in range(7, -1, -1):
-        yield (data.astype(np.uint64) | np.uint64(256)) >> np.uint64(shift + 1), data >> shift & 1
+def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log-odds of a 1 after so many zeros and ones, in single precision."""
+    return np.log((ones.astype(np.float32) + np.float32(0.02)) / (zeros.astype(np.float32) + np.float32(0.02)))
 
 
 def empty_tables() -> list[np.ndarray]:
@@ -73,8 +81,8 @@ def count(tables: list[np.ndarray], words: list[bytes], times: np.ndarray) -> No
         part = words[k:k + AT_ONCE]
         data, starts, contexts = spelled(part)
         weight = np.repeat(times[k:k + AT_ONCE].astype(float), np.diff([*starts, len(data)]))
-        for node, bit in bits_of(data):
-            for table, slot in zip(tables, slots(contexts, node)):
+        for places, bit in steps(data, contexts):
+            for table, slot in zip(tables, places):
                 np.add.at(table, 2 * slot + bit, weight)
 
 
@@ -90,6 +98,7 @@ class ContextMixer:
 
     def __init__(self, tables: list[np.ndarray], state: np.ndarray | None = None):
         self.tables = tables
+        self.odds = [log_odds(t[::2], t[1::2]) for t in tables]
         state = np.zeros(self.STATE) if state is None else state
         a, b, c = GATES * INPUTS ** 2, GATES * INPUTS * (INPUTS + 1), GATES * (INPUTS * (INPUTS + 1) + CELLS)
         self.curvature = state[:a].reshape(GATES, INPUTS, INPUTS) + np.eye(INPUTS)
@@ -102,37 +111,45 @@ class ContextMixer:
         moment = np.einsum("gij,gj->gi", self.curvature, self.weights) - self.start
         return np.concatenate([x.ravel() for x in (self.curvature - np.eye(INPUTS), moment, self.hits, self.cases)])
 
-    def inputs(self, contexts: list[np.ndarray], node: np.ndarray, seen: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    def inputs(self, places: list[np.ndarray], seen: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds of a 1 from every predictor, and the gate. ``seen`` bits are first taken out of the tables once."""
-        x, known = np.ones((len(node), INPUTS)), []
-        for k, (table, slot) in enumerate(zip(self.tables, slots(contexts, node))):
-            zeros, ones = table[2 * slot].astype(float), table[2 * slot + 1].astype(float)
-            if seen is not None:
+        x, known = np.ones((len(places[0]), INPUTS), np.float32), []
+        for k, (table, odds, slot) in enumerate(zip(self.tables, self.odds, places)):
+            if seen is None:
+                x[:, k] = odds[slot]
+                if k > 2:
+                    known.append(table[2 * slot] + table[2 * slot + 1])
+            else:
+                zeros, ones = table[2 * slot], table[2 * slot + 1]
                 zeros, ones = np.maximum(zeros - (1 - seen), 0), np.maximum(ones - seen, 0)
-            x[:, k] = np.log((ones + 0.02) / (zeros + 0.02))
-            known.append(zeros + ones)
-        gate = np.searchsorted(PREFIX_STEPS, known[4], side="right") * (len(TAIL_STEPS) + 1)
-        return x, gate + np.searchsorted(TAIL_STEPS, known[3], side="right")
+                x[:, k] = log_odds(zeros, ones)
+                if k > 2:
+                    known.append(zeros + ones)
+        tail, prefix = known
+        gate = sum((prefix >= step).astype(np.uint8) for step in PREFIX_STEPS) * np.uint8(len(TAIL_STEPS) + 1)
+        return x, gate + sum((tail >= step).astype(np.uint8) for step in TAIL_STEPS)
 
     def learn(self, words: list[bytes], times: np.ndarray) -> None:
         """Predict each word as if it had been seen once less, then improve weights and the refining table."""
         for k in range(0, len(words), AT_ONCE):
             data, starts, contexts = spelled(words[k:k + AT_ONCE])
             weight = np.repeat(times[k:k + AT_ONCE].astype(float), np.diff([*starts, len(data)]))
-            for node, bit in bits_of(data):
-                x, gate = self.inputs(contexts, node, bit)
+            for places, bit in steps(data, contexts):
+                x, gate = self.inputs(places, bit)
                 mixed = np.einsum("ni,ni->n", x, self.weights[gate])
                 p = squash(mixed)
-                cell = gate * CELLS + self.cell(mixed)
+                cell = gate.astype(np.int64) * CELLS + self.cell(mixed)
                 self.hits += np.bincount(cell, weight * bit, self.hits.size).reshape(self.hits.shape)
                 self.cases += np.bincount(cell, weight, self.cases.size).reshape(self.cases.shape)
                 order = np.argsort(gate, kind="stable")
-                edges = np.searchsorted(gate[order], np.arange(GATES + 1))
+                edges = np.concatenate([[0], np.cumsum(np.bincount(gate, minlength=GATES))])
+                x = x[order].astype(float)
+                curved = x * (weight * np.maximum(p * (1 - p), 1e-4))[order, None]
+                missed = (weight * (bit - p))[order]
                 for g in np.flatnonzero(np.diff(edges)):
-                    own = order[edges[g]:edges[g + 1]]
-                    xs = x[own]
-                    self.curvature[g] += xs.T @ (xs * (weight[own] * np.maximum(p[own] * (1 - p[own]), 1e-4))[:, None])
-                    self.weights[g] += np.linalg.solve(self.curvature[g], xs.T @ (weight[own] * (bit[own] - p[own])))
+                    own = slice(edges[g], edges[g + 1])
+                    self.curvature[g] += x[own].T @ curved[own]
+                    self.weights[g] += np.linalg.solve(self.curvature[g], x[own].T @ missed[own])
 
     @staticmethod
     def cell(mixed: np.ndarray) -> np.ndarray:
@@ -144,8 +161,8 @@ class ContextMixer:
         for k in range(0, len(words), AT_ONCE):
             data, starts, contexts = spelled(words[k:k + AT_ONCE])
             total = np.zeros(len(data))
-            for node, bit in bits_of(data):
-                x, gate = self.inputs(contexts, node, None)
+            for places, bit in steps(data, contexts):
+                x, gate = self.inputs(places, None)
                 mixed = np.einsum("ni,ni->n", x, self.weights[gate])
                 p, cell = squash(mixed), self.cell(mixed)
                 seen = self.cases[gate, cell]

@@ -39,9 +39,10 @@ FREQUENT = 4096
 # Shares of the predictor from the document so far, and of the training counts in the rest.
 MEMORY_SHARE, COUNT_SHARE = 0.1, 0.85
 # Bytes of text for each bucket of words.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 BLOCK_DOCS = 2000  # documents packed together
-PART = 1 << 18  # table entries in one row when tables are added up
+PART = 1 << 14  # table entries in one row when tables are added up
+ADDED_FIRST = 64  # groups of tasks whose tables are added up before the rest
 DOCUMENTS, FREQUENT_WORDS = -2, -1  # in place of a bucket
 
 BLOCKS = "bucket int, held_out boolean, row array<long>, word array<int>, n array<int>, length array<int>, words binary, doc_id array<long>"
@@ -55,11 +56,15 @@ def frequent_words(docs: DataFrame) -> list[bytes]:
     """Words that take a large part of the tokens anywhere; a word frequent over all is so in some task."""
 
     def each(batches):
-        seen = Counter()
+        seen, total, drop_at = Counter(), 0, 1 << 17
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen.update(tokens(text))
-        least = sum(seen.values()) / FREQUENT
+            for text in batch.column(0):
+                found = tokens(text.as_py())
+                seen.update(found)
+                total += len(found)
+                if len(seen) > drop_at:  # a word this rare so far can lose a tenth of the least count here
+                    seen = Counter({w: n for w, n in seen.items() if n > total / FREQUENT / 10})
+        least = total / FREQUENT * 0.9
         found = {w: n for w, n in seen.items() if n >= least}
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())],
                                          names=["word", "n"])
@@ -146,7 +151,8 @@ def vocabulary(blocks: DataFrame) -> DataFrame:
         return pa.table({"words": pa.array([b" ".join([w for w, _ in p]) for p in parts], pa.binary()),
                          "n": pa.array([[n for _, n in p] for p in parts], pa.list_(pa.int64()))})
 
-    return blocks.where("bucket >= 0").groupBy("bucket").applyInArrow(each, "words binary, n array<long>")
+    training = blocks.where("bucket >= 0 AND NOT held_out").select("bucket", "held_out", "word", "n", "words")
+    return training.groupBy("bucket").applyInArrow(each, "words binary, n array<long>")
 
 
 def unpacked(batches):
@@ -156,27 +162,31 @@ def unpacked(batches):
 
 
 def fit_tables(words: DataFrame, frequent: list[bytes], times: np.ndarray) -> list[np.ndarray]:
-    """The predictors' tables over all training words: one set per task, added up part by part."""
+    """The predictors' tables over all training words: one set per task, added up part by part in two steps."""
 
     def each(batches):
-        tables = empty_tables()
+        tables, group = empty_tables(), TaskContext.get().partitionId() % ADDED_FIRST
         for names, n in unpacked(batches):
             count(tables, names, n)
-        whole = np.concatenate(tables)
-        parts = [(k // PART, whole[k:k + PART].astype(np.float32).tobytes()) for k in range(0, len(whole), PART) if whole[k:k + PART].any()]
-        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in parts], pa.int32()), pa.array([c for _, c in parts], pa.binary())],
-                                         names=["part", "counts"])
+        whole = np.concatenate(tables).astype(np.float32)
+        del tables
+        for k in range(0, len(whole), PART):
+            if whole[k:k + PART].any():
+                yield pa.RecordBatch.from_pydict({"part": pa.array([k // PART], pa.int32()), "tasks": pa.array([group], pa.int32()),
+                                                  "counts": pa.array([whole[k:k + PART].tobytes()], pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(PART)
         for counts in table.column("counts"):
             values = np.frombuffer(counts.as_py(), np.float32)
             total[:len(values)] += values
-        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+        return table.slice(0, 1).select(["part", "tasks"]).append_column("counts", pa.array([total.astype(np.float32).tobytes()], pa.binary()))
 
+    schema = "part int, tasks int, counts binary"
+    added = map_arrow(words, each, schema).groupBy("part", "tasks").applyInArrow(add, schema).groupBy("part").applyInArrow(add, schema)
     tables = empty_tables()
     whole = np.zeros(-(-sum(map(len, tables)) // PART) * PART)
-    for r in map_arrow(words, each, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").collect():
+    for r in added.collect():
         whole[r.part * PART:(r.part + 1) * PART] = np.frombuffer(r.counts, np.float32)
     tables = np.split(whole[:sum(map(len, tables))], np.cumsum([2 << bits for bits in TABLE_BITS])[:-1])
     count(tables, frequent, times)
@@ -247,7 +257,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     words = saved(vocabulary(blocks), "vocabulary")
     distinct = (words.agg(F.sum(F.size("n"))).first()[0] or 0) + int((times > 0).sum())
     known = times > 0
-    mixer = fit_mixer(words.repartition(buckets), [w for w, k in zip(frequent, known) if k], times[known])
+    # every task that learns holds a set of tables and hands it over, so there are only as many as run at once, twice over
+    mixer = fit_mixer(words.repartition(min(buckets, 2 * sc.defaultParallelism)), [w for w, k in zip(frequent, known) if k], times[known])
     model = sc.broadcast(mixer)
     often = sc.broadcast((times, word_scores(times, n_train, mixer.log10(frequent))))
 
