@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.common import crc_remainder, map_arrow, read_columns, saved
+from rivulet.llm.common import ROWS_AT_ONCE, crc_remainder, map_arrow, read_columns, saved, small_batches
 from rivulet.llm.context_mixing import TABLE_BITS, ContextMixer, count, empty_tables
 
 FOLDS, HELD_OUT_FOLD = 7, 2
@@ -40,7 +40,7 @@ FREQUENT = 4096
 MEMORY_SHARE, COUNT_SHARE = 0.1, 0.85
 # Bytes of text for each bucket of words.
 BUCKET_BYTES = 8 << 20
-BLOCK_DOCS = 2000  # documents packed together
+BLOCK_DOCS = ROWS_AT_ONCE  # documents packed together
 PART = 1 << 14  # table entries in one row when tables are added up
 ADDED_FIRST = 64  # groups of tasks whose tables are added up before the rest
 DOCUMENTS, FREQUENT_WORDS = -2, -1  # in place of a bucket
@@ -70,7 +70,8 @@ def frequent_words(docs: DataFrame) -> list[bytes]:
                                          names=["word", "n"])
 
     top = map_arrow(docs.select("text"), each, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in top.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
+    with small_batches(docs.sparkSession):
+        return [bytes(r.word) for r in top.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
 
 
 def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int) -> DataFrame:
