@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import clean_paragraph, is_han, paragraph_pieces, stretches
 from rivulet.operators.ordinal import with_ordinal
-from rivulet.session import row_count_at_most, spread
-
-# Side tables (dictionary, stop list) are broadcast only up to this many rows;
-# larger ones are joined with a shuffle.
-BROADCAST_ROWS = 2_000_000
+from rivulet.session import ship_package, spread
 
-
-def maybe_broadcast(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows, else leave the join to Spark."""
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+# Characters of dictionary words in one broadcast block.
+BLOCK_CHARS = 2_000_000
 
 
 def paragraph_extract(pages: DataFrame) -> DataFrame:
@@ -36,28 +34,31 @@ def paragraph_extract(pages: DataFrame) -> DataFrame:
     )
 
 
-def _walk_expr(max_len_col: str) -> str:
-    """SQL for the forward longest-match walk over a stretch.
+def dictionary_blocks(dictionary: DataFrame | None) -> Iterator[frozenset[str]]:
+    """The trimmed dictionary words of two or more characters, in sets of bounded size; at least one set."""
+    block, size = set(), 0
+    if dictionary is not None:
+        words = dictionary.select(F.trim(F.col("word")).alias("word")).where(F.char_length("word") >= 2).distinct()
+        for (word,) in words.toLocalIterator():
+            if size + len(word) > BLOCK_CHARS and block:
+                yield frozenset(block)
+                block, size = set(), 0
+            block.add(word)
+            size += len(word)
+    yield frozenset(block)
+
+
+def longest_matches(text: str, words: frozenset[str], sizes: list[int], known: list[int]) -> list[int]:
+    """For every place of ``text`` the length of the longest word that starts there, ``known`` at least."""
+    return [next((n for n in sizes if n > least and text[at:at + n] in words), least) for at, least in enumerate(known)]
 
-    ``m`` holds the dictionary matches of the stretch as (i, nl) = (start,
-    minus length), sorted so the longest match comes first at each start.
-    The result covers the stretch with (s, l) pieces, single characters where
-    no dictionary word starts.
-    """
-    empty = "filter(array(named_struct('s', 0, 'l', 0)), z -> false)"
-    singles = "transform(sequence({a}, {b}), j -> named_struct('s', j, 'l', 1))"
-    return f"""
-    aggregate(
-      m,
-      named_struct('nxt', 0, 'out', {empty}),
-      (acc, x) -> CASE WHEN x.i < acc.nxt THEN acc ELSE named_struct(
-          'nxt', x.i - x.nl,
-          'out', concat(acc.out,
-                        IF(x.i > acc.nxt, {singles.format(a='acc.nxt', b='x.i - 1')}, {empty}),
-                        array(named_struct('s', x.i, 'l', -x.nl))))
-        END,
-      acc -> concat(acc.out, IF(acc.nxt < {max_len_col}, {singles.format(a='acc.nxt', b=max_len_col + ' - 1')}, {empty}))
-    )"""
+
+def cut(text: str, lengths: list[int]) -> Iterator[str]:
+    """``text`` in pieces, each as long as ``lengths`` says at its start."""
+    at = 0
+    while at < len(text):
+        yield text[at:at + lengths[at]]
+        at += lengths[at]
 
 
 def segment_words(paragraphs: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
@@ -68,60 +69,39 @@ def segment_words(paragraphs: DataFrame, dictionary: DataFrame | None = None) ->
     (column ``word``, trimmed), falling back to one character; other stretches
     are words as they stand.
 
-    Plan: each stretch becomes one mark row (carrying its text) plus one row
-    per 2..k-character substring of a Han stretch; a left join with the
-    dictionary (broadcast when small) keeps the marks and the substrings that
-    are words. One hash exchange on the paragraph then serves both the
-    per-stretch grouping and the word numbering, and the longest-match walk
-    runs as a higher-order function over each stretch's sorted matches.
+    A paragraph stays in one row until its words are numbered, so nothing is
+    shuffled. The dictionary is broadcast in blocks of bounded size. Each block
+    notes the longest match at every place, and the last one cuts the text.
     """
-    key = ["page_id", "pos", "s_idx"]
-    max_len = 1
-    words = None
-    if dictionary is not None:
-        words = dictionary.select(F.trim(F.col("word")).alias("dict_word")).where(F.char_length("dict_word") >= 2).distinct()
-        max_len = words.agg(F.max(F.char_length("dict_word"))).first()[0] or 1
-
-    parts = paragraphs.select(
-        "page_id", "pos", F.posexplode(stretches(F.col("str"))).alias("s_idx", "stretch")
-    ).withColumn("n", F.char_length("stretch"))
-    mark = F.array(F.struct(F.lit(-1).alias("i"), F.lit(0).alias("L"),
-                            F.lit(None).cast("string").alias("cand"), F.col("stretch").alias("text")))
-    if max_len >= 2:
-        cands = F.flatten(F.transform(
-            F.sequence(F.lit(0), F.col("n") - 2),
-            lambda i: F.transform(
-                F.sequence(F.lit(2), F.least(F.lit(max_len), F.col("n") - i)),
-                lambda ln: F.struct(i.alias("i"), ln.alias("L"), F.substring(F.col("stretch"), i + 1, ln).alias("cand"),
-                                    F.lit(None).cast("string").alias("text")),
-            ),
-        ))
-        items_arr = F.when(is_han(F.col("stretch")) & (F.col("n") >= 2), F.concat(mark, cands)).otherwise(mark)
-    else:
-        items_arr = mark
-    items = parts.select(*key, F.explode(items_arr).alias("it")).select(*key, "it.*")
-    if max_len >= 2:
-        items = items.join(maybe_broadcast(words), F.col("cand") == F.col("dict_word"), "left").where(
-            (F.col("i") < 0) | F.col("dict_word").isNotNull()
-        )
-    grouped = (
-        items.repartition("page_id", "pos")
-        .groupBy(*key)
-        .agg(
-            F.max("text").alias("stretch"),
-            F.sort_array(F.collect_list(F.when(F.col("i") >= 0, F.struct(F.col("i"), (-F.col("L")).alias("nl"))))).alias("m"),
-        )
-        .withColumn("n", F.char_length("stretch"))
-    )
-    whole = F.array(F.struct(F.lit(0).alias("s"), F.col("n").alias("l")))
-    pieces = F.when(is_han(F.col("stretch")), F.expr(_walk_expr("n"))).otherwise(whole)
-    exploded = grouped.select(*key, "stretch", F.explode(pieces).alias("p")).select(
-        *key, F.col("p.s").alias("start"), F.expr("substring(stretch, p.s + 1, p.l)").alias("word")
-    )
-    order = Window.partitionBy("page_id", "pos").orderBy("s_idx", "start")
-    return exploded.select(
-        "page_id", "pos", F.row_number().over(order).cast("int").alias("word_pos"), "word"
-    )
+    spark = paragraphs.sparkSession
+    ship_package(spark)
+    rows = paragraphs.select("page_id", "pos", stretches(F.col("str")).alias("words")).select(
+        "page_id", "pos", "words", F.transform("words", is_han).alias("han"),
+        F.lit(None).cast("array<array<int>>").alias("lengths"))
+    blocks = list(dictionary_blocks(dictionary))
+    for number, block in enumerate(blocks, start=1):
+        rows = rows.mapInArrow(block_splitter(spark.sparkContext.broadcast(block), number == len(blocks)), rows.schema)
+    return rows.select("page_id", "pos", F.posexplode("words").alias("at", "word")).select(
+        "page_id", "pos", (F.col("at") + 1).cast("int").alias("word_pos"), "word")
+
+
+def block_splitter(block: Broadcast, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Matches the Han stretches with one block of the dictionary and, if it is the last, cuts them."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = sorted({len(w) for w in block.value}, reverse=True)
+        for batch in batches:
+            texts, han, lengths = (batch.column(c).to_pylist() for c in ("words", "han", "lengths"))
+            for k, (parts, kinds) in enumerate(zip(texts, han)):
+                known = lengths[k] or [[1] * len(part) if kind else [] for part, kind in zip(parts, kinds)]
+                known = [longest_matches(part, block.value, sizes, least) for part, least in zip(parts, known)]
+                if last:
+                    texts[k] = [w for part, n in zip(parts, known) for w in (cut(part, n) if n else [part])]
+                lengths[k] = None if last else known
+            columns = {"words": pa.array(texts, pa.list_(pa.string())), "lengths": pa.array(lengths, pa.list_(pa.list_(pa.int32())))}
+            yield pa.RecordBatch.from_arrays([columns.get(c, batch.column(c)) for c in batch.schema.names], names=batch.schema.names)
+
+    return each
 
 
 def stopword_filter(words: DataFrame, stop_words: DataFrame | None) -> DataFrame:
@@ -129,7 +109,7 @@ def stopword_filter(words: DataFrame, stop_words: DataFrame | None) -> DataFrame
     if stop_words is None:
         return words
     stop = stop_words.select(F.lower(F.trim(F.col("word"))).alias("word")).where(F.col("word").isNotNull()).distinct()
-    return words.join(maybe_broadcast(stop), "word", "left_anti").select(*words.columns)
+    return words.join(stop, "word", "left_anti").select(*words.columns)
 
 
 def word_pairs(words: DataFrame) -> DataFrame:

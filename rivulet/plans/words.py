@@ -18,7 +18,7 @@ from rivulet.operators.text import (
     word_count,
     word_pairs,
 )
-from rivulet.sources.crawl import fetch_failures, fetch_results, page_fetch
+from rivulet.sources.crawl import fetch_failures, fetch_results, latest_fetch, page_fetch
 from rivulet.sources.tables import read_table
 from rivulet.sources.topic import decode_urls
 
@@ -83,7 +83,7 @@ def run_decode_urls(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _results(spark: SparkSession, base: str) -> DataFrame:
-    return fetch_results(decode_urls(messages(spark, base)), read_table(spark, base, "crawl_pages"))
+    return fetch_results(decode_urls(messages(spark, base)), latest_fetch(read_table(spark, base, "crawl_pages")))
 
 
 def run_page_fetch(spark: SparkSession, base: str) -> DataFrame:

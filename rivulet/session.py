@@ -44,11 +44,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1."""
-    return df.limit(limit + 1).count() <= limit
-
-
 _SHIPPED: set[str] = set()
 
 

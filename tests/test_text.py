@@ -61,3 +61,12 @@ def test_word_count_and_rank(spark):
     assert ranked == [(1, "aa", 2), (2, "bb", 1), (3, None, 0)]
     top = [(r.rank, r.word) for r in rank_by_count(word_count(seg), n=1).collect()]
     assert top == [(1, "aa")]
+
+
+def test_dictionary_in_many_blocks_and_long_stretches(spark, monkeypatch):
+    from rivulet.operators import text as operator
+
+    monkeypatch.setattr(operator, "BLOCK_CHARS", 3)
+    assert segment(spark, "我是小溪流 研究生命abc起源") == ["我", "是", "小溪流", "研究生", "命", "abc", "起源"]
+    monkeypatch.undo()
+    assert segment(spark, "研究生命" * 20_000) == ["研究生", "命"] * 20_000
