@@ -16,8 +16,8 @@ from rivulet.operators.ordinal import with_ordinal
 from rivulet.operators.windows import from_micros, micros
 
 US = 1_000_000
-# Stage tables are configuration: one tick series is planned per stage.
-MAX_STAGES = 10_000
+# Ticks made from one row.
+TICKS_AT_ONCE = 10_000
 
 
 def kept_rows(rows: DataFrame, key: str = "sentence_id") -> DataFrame:
@@ -67,27 +67,34 @@ def tick_series(
     )
 
 
-def stage_periods(stages: DataFrame, default_s: int = 5) -> list[tuple[str, int]]:
-    """(stage, period) pairs; a null period means the job-wide default."""
-    rows = stages.select("stage", F.coalesce(F.col("period_s"), F.lit(int(default_s))).alias("p")).limit(MAX_STAGES + 1).collect()
-    if len(rows) > MAX_STAGES:
-        raise ValueError(f"more than {MAX_STAGES} stages")
-    return [(r["stage"], int(r["p"])) for r in rows]
-
-
 def tick_override(rows: DataFrame, stages: DataFrame, default_s: int = 5) -> DataFrame:
-    """(stage, period_s, tick_ts, num, rows_seen): each stage ticks with its own period."""
-    out = None
-    for stage, period in stage_periods(stages, default_s):
-        one = tick_series(rows, period).select(
-            F.lit(stage).alias("stage"), "period_s", "tick_ts", "num", "rows_seen"
-        )
-        out = one if out is None else out.unionByName(one)
-    if out is None:
-        return rows.sparkSession.createDataFrame(
-            [], "stage string, period_s int, tick_ts timestamp, num bigint, rows_seen bigint"
-        )
-    return out
+    """(stage, period_s, tick_ts, num, rows_seen): each stage ticks with its own period.
+
+    A null period means ``default_s``. Rows are counted by second first, and each
+    different period is worked out once, however many stages share it.
+    """
+    spark = rows.sparkSession
+    staged = stages.select("stage", F.coalesce(F.col("period_s"), F.lit(int(default_s))).cast("int").alias("period_s"))
+    periods = [r.period_s for r in staged.select("period_s").distinct().collect()]
+    first, last = rows.agg(F.min(micros(F.col("ts"))), F.max(micros(F.col("ts")))).first()
+    starts = [] if first is None else [(p, first // (p * US) * p) for p in periods]
+    series = spark.createDataFrame(
+        [(p, start, (last - start * US) // (p * US)) for p, start in starts], "period_s int, start long, ticks long").where("ticks > 0")
+    ticks = (
+        series.select("*", F.explode(F.expr(f"sequence(0, (ticks - 1) DIV {TICKS_AT_ONCE})")).alias("block"))
+        .repartition("period_s", "block")
+        .select("period_s", "start", F.explode(F.expr(
+            f"sequence(block * {TICKS_AT_ONCE} + 1, least(ticks, (block + 1) * {TICKS_AT_ONCE}))")).alias("num"))
+    )
+    numbers = F.array(*[F.struct(F.lit(p).alias("period_s"), (F.floor((F.col("second") - start) / p) + 1).alias("num")) for p, start in starts])
+    seen = rows.groupBy(F.floor(micros(F.col("ts")) / US).alias("second")).agg(F.count(F.lit(1)).alias("n"))
+    if starts:
+        seen = seen.select("n", F.explode(numbers).alias("tick")).groupBy("tick.period_s", "tick.num").agg(F.sum("n").alias("rows_seen"))
+    else:
+        seen = spark.createDataFrame([], "period_s int, num long, rows_seen long")
+    return ticks.join(seen, ["period_s", "num"], "left").join(staged, "period_s").select(
+        "stage", "period_s", from_micros((F.col("start") + F.col("num") * F.col("period_s")) * US).alias("tick_ts"), "num",
+        F.coalesce("rows_seen", F.lit(0)).cast("long").alias("rows_seen"))
 
 
 def route_by_source(rows: DataFrame, period_s: int = 5) -> DataFrame:

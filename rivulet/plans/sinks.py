@@ -162,34 +162,24 @@ def numbered_commits(rows: DataFrame, rows_per_commit: int = ROWS_PER_COMMIT) ->
     return numbered.withColumn("commit_no", F.floor((F.col("arrival_no") - 1) / rows_per_commit).cast("long"))
 
 
-def last_commit(spark: SparkSession, name: str) -> int | None:
-    """The highest commit number in the table, from its partition list."""
-    parts = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    nums = [int(p[0].rsplit("commit_no=", 1)[1]) for p in parts]
-    return max(nums) if nums else None
+def ingest_commits(rows: DataFrame, name: str, stop_before: int | None = None) -> None:
+    """Ingest the numbered rows of every commit that the table lacks.
 
-
-def ingest_commits(rows: DataFrame, name: str, upto_commit: int | None = None) -> None:
-    """Ingest numbered rows from the last commit on, up to ``upto_commit`` (exclusive).
-
-    A restart resumes at the table's last commit and delivers that commit
-    again; it overwrites its own sub-partitions, so it adds no duplicates.
+    With ``stop_before`` the job stops just before it finishes that commit: its
+    rows and later ones are written, but no reader sees them, and the next run
+    writes them again.
     """
-    spark = rows.sparkSession
-    start = last_commit(spark, name) or 0
-    todo = rows.where(F.col("commit_no") >= start)
-    if upto_commit is not None:
-        todo = todo.where(F.col("commit_no") < upto_commit)
-    orc_table.append_commit(record_mapping(todo, carry=("msg_id", "commit_no")), name, F.col("commit_no"))
+    written = orc_table.write_commits(record_mapping(rows, carry=("commit_no",)), name)
+    orc_table.finish(written if stop_before is None else written.where(F.col("commit_no") < stop_before), name)
 
 
 def person_ingest(spark: SparkSession, base: str, buckets: int | None) -> DataFrame:
     name = new_person_table(spark, buckets)
     rows = numbered_commits(people(spark, base))
-    total = rows.agg(F.max("commit_no")).first()[0]
-    stop_at = (total + 1) // 2 if total is not None else 0
-    ingest_commits(rows, name, stop_at)  # first run, stopped mid-way
-    ingest_commits(rows, name)  # restart: replays the last commit, then the rest
+    last = rows.agg(F.max("commit_no")).first()[0] or 0
+    ingest_commits(rows, name, (last + 1) // 2)  # stopped mid-way
+    ingest_commits(rows, name)  # restart
+    ingest_commits(rows.where(F.col("commit_no") == last), name)  # the last batch, replayed
     return orc_table.read_rows(spark, name)
 
 

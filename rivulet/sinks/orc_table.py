@@ -1,51 +1,71 @@
 """The person table: uncompressed ORC, partitioned by age, optionally bucketed by id.
 
-Each commit's rows go into a sub-partition ``commit_no`` under their age
-partition, and commits are written with dynamic partition overwrite. A
-replayed commit therefore replaces exactly its own files and adds no rows,
-while a partition folder appears as soon as its first row is committed.
+Rows are written first and become visible when their commit is entered in the
+commit log, table ``<name>_commits``. A log entry makes one whole commit visible,
+so readers never see part of one. Any number of commits can be written together,
+and a stop can fall between any two of them. Commits that are in the log are not
+written again. What a stopped writer left outside the log stays invisible.
+
 Readers see the table's columns (id, name, sex, age).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.records import DEMO_COLUMNS
 
 BUCKETS = 3
+ENTRY = ["write_id", "commit_no"]
 
 
 def create_table(spark: SparkSession, name: str, location: str, buckets: int | None = BUCKETS) -> None:
-    """Create the table at ``location`` if it does not exist."""
+    """Create the table at ``location`` and its commit log beside it if they do not exist."""
     cols = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in DEMO_COLUMNS.fields)
     clustered = f"CLUSTERED BY (id) INTO {int(buckets)} BUCKETS" if buckets else ""
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {name} ({cols}, age INT, commit_no BIGINT)
+        f"""CREATE TABLE IF NOT EXISTS {name} ({cols}, write_id STRING, commit_no BIGINT, age INT)
         USING ORC OPTIONS (compression 'none')
-        PARTITIONED BY (age, commit_no) {clustered}
+        PARTITIONED BY (age) {clustered}
         LOCATION '{location}'"""
     )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name}_commits (write_id STRING, commit_no BIGINT) USING PARQUET LOCATION '{location}_commits'")
+
+
+def write_commits(rows: DataFrame, name: str) -> DataFrame:
+    """Write mapped rows (id, name, sex, age, commit_no) of all commits that the log lacks.
+
+    Returns the log entries that make them visible, for ``finish``. Rows are
+    dealt out by age before the write, so that a partition gets few files; an age
+    with very many rows is split.
+    """
+    spark = rows.sparkSession
+    spark.sql(f"REFRESH TABLE {name}_commits")
+    done = spark.table(f"{name}_commits").select("commit_no").distinct()
+    new = rows.join(done, "commit_no", "left_anti").withColumn("write_id", F.lit(uuid.uuid4().hex))
+    new.select("id", "name", "sex", *ENTRY, "age").hint("rebalance", "age").write.insertInto(name)
+    return new.select(*ENTRY).distinct()
+
+
+def finish(entries: DataFrame, name: str) -> None:
+    """Enter written commits in the log."""
+    entries.write.insertInto(f"{name}_commits")
 
 
 def append_commit(rows: DataFrame, name: str, commit_no: Column | int) -> None:
-    """Insert mapped rows (id, name, sex, age) as commit ``commit_no``; replays overwrite it.
+    """Insert mapped rows (id, name, sex, age) as commit ``commit_no``; a replay adds nothing.
 
     ``commit_no`` may be a column, so one write can hold several commits.
     """
-    spark = rows.sparkSession
     commit = F.lit(commit_no) if isinstance(commit_no, int) else commit_no
-    tagged = rows.select("id", "name", "sex", "age", commit.cast("long").alias("commit_no"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        tagged.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    finish(write_commits(rows.withColumn("commit_no", commit.cast("long")), name), name)
 
 
 def read_rows(spark: SparkSession, name: str) -> DataFrame:
-    """The table's rows, age taken from the partition."""
-    spark.sql(f"REFRESH TABLE {name}")
-    return spark.table(name).select("id", "name", "sex", "age")
+    """The rows of all commits in the log, age taken from the partition."""
+    for table in (name, f"{name}_commits"):
+        spark.sql(f"REFRESH TABLE {table}")
+    return spark.table(name).join(spark.table(f"{name}_commits"), ENTRY, "left_semi").select("id", "name", "sex", "age")

@@ -55,6 +55,32 @@ def test_orc_table_replay_and_partitions(spark, tmp_path):
     assert orc_files and all("age=" in str(p) for p in orc_files)
 
 
+def test_person_table_shows_whole_commits(spark, tmp_path):
+    from rivulet.plans.sinks import ingest_commits, numbered_commits
+
+    name = "demo_" + uuid.uuid4().hex[:8]
+    orc_table.create_table(spark, name, str(tmp_path / "demo"), 3)
+    people = spark.range(110).selectExpr(
+        "id AS msg_id", "int(id) AS id", "string(id) AS name", "'man' AS sex", "IF(id % 3 = 0, 'x', '18') AS age",
+        "timestamp_seconds(1000 + id) AS emitted_at")
+    rows = numbered_commits(people)
+    names = lambda: sorted(int(r.name) for r in orc_table.read_rows(spark, name).collect())
+    ingest_commits(rows, name, stop_before=2)
+    assert names() == list(range(40))  # two commits of 20 rows, although all rows are written
+    ingest_commits(rows, name, stop_before=3)
+    assert names() == list(range(60))
+    ingest_commits(rows, name)
+    ingest_commits(rows.where("commit_no >= 4"), name)  # a replay
+    assert names() == list(range(110))
+    ages = {p.name for p in (tmp_path / "demo").iterdir() if p.is_dir()}
+    assert ages == {"age=18", "age=__HIVE_DEFAULT_PARTITION__"}
+    files_of = [p for p in (tmp_path / "demo").rglob("*.orc")]
+    assert {int(p.name.split("_")[-1][:5]) for p in files_of} == {0, 1, 2}  # bucket numbers
+    import pyarrow.orc
+
+    assert {pyarrow.orc.ORCFile(str(p)).compression for p in files_of} == {"UNCOMPRESSED"}
+
+
 def test_rolling_files_laws(spark, tmp_path):
     words = spark.createDataFrame([(f"w{i:04d}" * (1 + i % 7), i) for i in range(400)], "word string, cnt long")
     stats = files.write_rolling(files.records(words, ["word", "cnt"], "csv"), str(tmp_path / "roll"), 256).collect()

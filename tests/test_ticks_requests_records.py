@@ -89,3 +89,19 @@ def test_csv_and_raw_records(spark, tmp_path):
     write_records(records(counts, ["word", "cnt"], "csv"), path)
     back = {(r.word, r.cnt) for r in read_csv(spark, path, "word string, cnt bigint").collect()}
     assert back == {("a,b", 1), ('say "hi"', 2), (None, 0), ("x\ny", 3)}
+
+
+def test_override_equals_one_series_per_stage(spark):
+    import datetime as dt
+
+    from rivulet.operators.ticks import tick_override, tick_series
+
+    t = dt.datetime(2026, 3, 2, 0, 0, 3, 500_000)
+    times = [t, t, t + dt.timedelta(seconds=6.5), t + dt.timedelta(seconds=7.4), t + dt.timedelta(minutes=3)]
+    rows = spark.createDataFrame([(k, x) for k, x in enumerate(times)], "sentence_id long, ts timestamp")
+    periods = {"a": 5, "b": None, "c": 7, "d": 3600}
+    stages = spark.createDataFrame(list(periods.items()), "stage string, period_s int")
+    got = sorted(map(tuple, tick_override(rows, stages).collect()))
+    want = [(stage, r.period_s, r.tick_ts, r.num, r.rows_seen) for stage, p in periods.items() for r in tick_series(rows, p or 5).collect()]
+    assert got == sorted(want) and len(got) > 80
+    assert tick_override(rows.limit(0), stages).collect() == []
