@@ -82,14 +82,19 @@ class Passages:
 
     def find(self, words: list[str], share: float) -> list[tuple[object, float, Span]]:
         """(passage id, covered share, span) wherever at least ``share`` of a passage's words align."""
-        diagonals: dict[int, set[int]] = {}
         found = self.seeds_in(words)
-        if not found:
+        present = set(words) if found else ()
+        # No more words can align than occur in the document at all.
+        near = {p for seed in found for p, _ in self.index[seed]}
+        near = {p for p in near if sum(map(present.__contains__, self.passages[p][1])) >= share * len(self.passages[p][1])}
+        if not near:
             return []
+        diagonals: dict[int, set[int]] = {}
         for at, seed in enumerate(ngrams(words, self.n)):
             if seed in found:
                 for p, place in self.index[seed]:
-                    diagonals.setdefault(p, set()).add(at - place)
+                    if p in near:
+                        diagonals.setdefault(p, set()).add(at - place)
         numbers = {w: k for k, w in enumerate(dict.fromkeys(words))}
         document = np.fromiter((numbers[w] for w in words), np.int64, len(words))
         out = []
@@ -101,8 +106,10 @@ class Passages:
             start = ordered[0]
             for here, later in zip(ordered, [*ordered[1:], None]):
                 if later is None or later - here > slack:
-                    span = align(passage, document, start - slack, here + slack)
-                    if span.matches >= share * len(own):
-                        out.append((name, span.matches / len(own), span))
+                    around = document[max(start - slack, 0):here + slack + len(own)]
+                    if np.isin(passage, around).sum() >= share * len(own):
+                        span = align(passage, document, start - slack, here + slack)
+                        if span.matches >= share * len(own):
+                            out.append((name, span.matches / len(own), span))
                     start = later
         return out

@@ -1,12 +1,10 @@
 """Training documents that contain test items, exact or edited.
 
-Word 5-grams of the test items are the seeds. One pass over the documents
-keeps those that hold any seed and counts in how many documents each seed
-occurs. A seed is rare when it is not much more frequent than the item's
-median seed, so stock phrases drop out while the seeds of an item that leaked
-into very many documents stay. Where a rare seed joins a document to an item,
-a Smith-Waterman alignment of words scores the pair; it is reported when at
-least 0.8 of the item's words align.
+Word 5-grams of the test items are the seeds. Where a seed joins a document to
+an item, and enough of the item's words occur in the document, a Smith-Waterman
+alignment of words scores the pair; it is reported when at least 0.8 of the
+item's words align. No seed is left out for being frequent: an item that leaked
+into very many documents, whole or edited, is found in each of them.
 
 Items are taken in blocks of bounded size, each broadcast to one pass over the
 documents. Null or empty texts match nothing, and neither do items with fewer
@@ -18,19 +16,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from statistics import median
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.alignment import Passages, ngrams, split_words
-from rivulet.llm.common import map_arrow, read_columns, saved
+from rivulet.llm.alignment import Passages, split_words
+from rivulet.llm.common import map_arrow, read_columns
 
 SEED_WORDS = 5
+LEAST_WORDS = 5  # of an item
 MIN_SIMILARITY = 0.8
-# A seed is rare up to this multiple of the documents that hold the item's median seed.
-RARE_MULTIPLE = 20
 # Words of test items in one broadcast block.
 BLOCK_WORDS = 1_000_000
 
@@ -53,43 +49,20 @@ def item_blocks(items: DataFrame) -> Iterator[list[tuple[int, list[str]]]]:
 
 def match_block(docs: DataFrame, block: list[tuple[int, list[str]]]) -> DataFrame:
     """Matches between all documents and one block of items."""
-    sc = docs.sparkSession.sparkContext
-    every = Passages(block, SEED_WORDS)
-    order = list(every.index)
-    shared = sc.broadcast((every, {seed: k for k, seed in enumerate(order)}))
-
-    def seeded(batches):
-        passages, numbers = shared.value
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if found := passages.seeds_in(split_words(text)):
-                    rows.append((doc_id, text, [numbers[s] for s in found]))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.list_(pa.int32())))],
-                    names=["doc_id", "text", "seeds"])
-
-    hits = saved(map_arrow(docs, seeded, "doc_id long, text string, seeds array<int>"), "seeded-docs")
-    counts = dict(hits.select(F.explode("seeds").alias("seed")).groupBy("seed").count().toLocalIterator())
-    often = {seed: counts.get(k, 0) for k, seed in enumerate(order)}
-    rare = Passages(block, SEED_WORDS)
-    rare.keep((p, seed) for p, (_, words) in enumerate(block) if len(words) >= SEED_WORDS
-              for limit in [RARE_MULTIPLE * max(1, median(often[s] for s in ngrams(words, SEED_WORDS)))]
-              for seed in ngrams(words, SEED_WORDS) if often[seed] <= limit)
-    chosen = sc.broadcast(rare)
+    passages = Passages([(item_id, words) for item_id, words in block if len(words) >= LEAST_WORDS], SEED_WORDS)
+    shared = docs.sparkSession.sparkContext.broadcast(passages)
 
     def aligned(batches):
         for batch in batches:
             rows = [(doc_id, item_id, similarity, span.start, span.end)
                     for doc_id, text in zip(*(c.to_pylist() for c in batch.columns))
-                    for item_id, similarity, span in chosen.value.find(split_words(text), MIN_SIMILARITY)]
+                    for item_id, similarity, span in shared.value.find(split_words(text), MIN_SIMILARITY)]
             if rows:
                 types = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                                  names=["doc_id", "item_id", "similarity", "start_word", "end_word"])
 
-    return map_arrow(hits.select("doc_id", "text"), aligned, MATCHES)
+    return map_arrow(docs, aligned, MATCHES)
 
 
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -103,6 +103,14 @@ def test_test_items_whole_and_edited(spark):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(1, 9, 1.0), (2, 9, 0.95)]
 
 
+def test_edited_item_in_many_documents(spark):
+    item = [f"word{k}" for k in range(40)]
+    edited = [f"other{k}" if k in (7, 15, 23, 31) else w for k, w in enumerate(item)]
+    docs = spark.createDataFrame([(k, f"{prose(k, 30)} {' '.join(edited)}") for k in range(50)], "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.similarity) for r in found) == [(k, 0.9) for k in range(50)]
+
+
 def test_licence_notices(spark):
     rows = [(1, "Text. Released under the MIT License. More."), (2, "Licensed under CC BY-NC 4.0."), (3, "no licence"), (4, None)]
     found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
