@@ -106,10 +106,13 @@ class Passages:
             start = ordered[0]
             for here, later in zip(ordered, [*ordered[1:], None]):
                 if later is None or later - here > slack:
-                    around = document[max(start - slack, 0):here + slack + len(own)]
-                    if np.isin(passage, around).sum() >= share * len(own):
-                        span = align(passage, document, start - slack, here + slack)
-                        if span.matches >= share * len(own):
-                            out.append((name, span.matches / len(own), span))
+                    left, around = document, slice(max(start - slack, 0), here + slack + len(own))
+                    while np.isin(passage, left[around]).sum() >= share * len(own):
+                        span = align(passage, left, start - slack, here + slack)
+                        if span.matches < share * len(own):
+                            break
+                        out.append((name, span.matches / len(own), span))
+                        left = left.copy()  # the passage may stand there once more
+                        left[span.start:span.end] = -1
                     start = later
         return out

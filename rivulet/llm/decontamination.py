@@ -1,10 +1,12 @@
 """Training documents that contain test items, exact or edited.
 
-Word 5-grams of the test items are the seeds. Where a seed joins a document to
-an item, and enough of the item's words occur in the document, a Smith-Waterman
-alignment of words scores the pair; it is reported when at least 0.8 of the
-item's words align. No seed is left out for being frequent: an item that leaked
-into very many documents, whole or edited, is found in each of them.
+Word 3-grams of the test items are the seeds: with a fifth of its words
+replaced, an item of six or more words still has three in a row. Where a seed
+joins a document to an item, and enough of the item's words occur in the
+document, a Smith-Waterman alignment of words scores the pair; it is reported
+when at least 0.8 of the item's words align. No seed is left out for being
+frequent: an item that leaked into very many documents, whole or edited, is
+found in each of them.
 
 Items are taken in blocks of bounded size, each broadcast to one pass over the
 documents. Null or empty texts match nothing, and neither do items with fewer
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from rivulet.llm.alignment import Passages, split_words
 from rivulet.llm.common import map_arrow, read_columns
 
-SEED_WORDS = 5
+SEED_WORDS = 3
 LEAST_WORDS = 5  # of an item
 MIN_SIMILARITY = 0.8
 # Words of test items in one broadcast block.

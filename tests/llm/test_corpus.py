@@ -111,6 +111,14 @@ def test_edited_item_in_many_documents(spark):
     assert sorted((r.doc_id, r.similarity) for r in found) == [(k, 0.9) for k in range(50)]
 
 
+def test_item_with_every_fifth_word_replaced(spark):
+    item = [f"word{k}" for k in range(16)]
+    edited = " ".join("other" if k in (4, 9, 14) else w for k, w in enumerate(item))
+    docs = spark.createDataFrame([(1, edited), (2, f"{edited} {prose(1, 9)} {edited}")], "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.similarity, r.start_word) for r in found) == [(1, 13 / 16, 0), (2, 13 / 16, 0), (2, 13 / 16, 25)]
+
+
 def test_licence_notices(spark):
     rows = [(1, "Text. Released under the MIT License. More."), (2, "Licensed under CC BY-NC 4.0."), (3, "no licence"), (4, None)]
     found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
