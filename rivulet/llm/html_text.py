@@ -4,9 +4,10 @@ Text blocks that share a root-to-leaf tag path tend to have the same role. For
 each path of a page the mean text length and the mean number of punctuation
 marks per block are taken. Read in page order, both ratios are smoothed, fused
 by multiplication and compared with a threshold; blocks above it are content.
-The article is the element that holds most of that content, widened to the
-article or section around it, so that short headings and paragraphs inside it
-are kept too. Navigation, headers, footers, sidebars, notices, adverts, forms,
+The article is the article or main element around most of that content. On
+pages without one it is the smallest section around all of that content, so that
+text in sibling sections stays. Short headings and paragraphs inside it are kept
+too. Navigation, headers, footers, sidebars, notices, adverts, forms,
 scripts, styles and comment threads are left out, by element and by the words
 in class, id and role.
 
@@ -161,7 +162,8 @@ def main_text(html: str | None) -> str:
     if article is None:
         article = next((e for e in around if page.tags[e] == "main"), None)
     if article is None:
-        article = next((e for e in around if page.tags[e] in REGIONS), 0)
+        shared = max(e for e, w in weight.items() if w == total)  # the innermost around all content blocks
+        article = next((e for e in page.ancestors(shared) if page.tags[e] in REGIONS), 0)
     return " ".join(text for chain, text in kept if article in chain)
 
 

@@ -134,6 +134,14 @@ def test_page_text():
     assert [main_text(t) for t in (None, "", "<p>", "just text")] == ["", "", "", "just text"]
 
 
+@pytest.mark.parametrize("open_tag, close_tag", [("<div>", "</div>"), ("<section>", "</section>"), ("<td>", "</td>")])
+def test_page_text_in_sibling_sections(open_tag, close_tag):
+    first, second = (f"{prose(k, n)}, {prose(k + 1, n)}." for k, n in ((20, 50), (30, 33)))
+    parts = "".join(f"{open_tag}<p>{text}</p>{close_tag}" for text in (first, second))
+    page = f"<body><nav>Home</nav>{f'<table><tr>{parts}</tr></table>' if 'td' in open_tag else parts}<footer>Us</footer></body>"
+    assert main_text(page) == f"{first} {second}"
+
+
 def test_pieces_match_the_library(docs):
     library = sentencepiece.SentencePieceProcessor(model_proto=read_model())
     got = by_id(encode_pieces(docs, read_model()))
