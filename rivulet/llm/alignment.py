@@ -10,6 +10,8 @@ import numpy as np
 
 WORD = re.compile(r"\w+")
 MATCH, MISMATCH, GAP = 2, -1, 1
+# Cells of an alignment table; seeds of a long passage that spread further are aligned in several bands.
+MOST_CELLS = 15_000_000
 
 
 class Span(NamedTuple):
@@ -103,10 +105,10 @@ class Passages:
             passage = np.fromiter((numbers.get(w, -2) for w in own), np.int64, len(own))
             slack = 2 + int(len(own) * (1 - share))
             ordered = sorted(places)
-            start = ordered[0]
+            start, left = ordered[0], document
             for here, later in zip(ordered, [*ordered[1:], None]):
-                if later is None or later - here > slack:
-                    left, around = document, slice(max(start - slack, 0), here + slack + len(own))
+                if later is None or later - here > slack or (later - start) * len(own) > MOST_CELLS:
+                    around = slice(max(start - slack, 0), here + slack + len(own))
                     while np.isin(passage, left[around]).sum() >= share * len(own):
                         span = align(passage, left, start - slack, here + slack)
                         if span.matches < share * len(own):

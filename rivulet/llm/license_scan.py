@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.alignment import Passages, ngrams, split_words
 from rivulet.llm.common import map_arrow, read_columns
-from rivulet.llm.license_templates import TEMPLATES
+from rivulet.llm.license_templates import all_templates
 
 GRAM_WORDS = 3
 WINDOW = 3
@@ -57,7 +57,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
 
     ``templates`` are (licence, text) pairs; those of this package if not given.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(template_index(TEMPLATES if templates is None else templates))
+    shared = docs.sparkSession.sparkContext.broadcast(template_index(all_templates() if templates is None else templates))
 
     def each(batches):
         for batch in batches:

@@ -12,11 +12,13 @@ import numpy as np
 import pytest
 import sentencepiece
 
+from rivulet.llm.alignment import split_words
 from rivulet.llm.decontamination import contaminated
 from rivulet.llm.exact_dedup import deduplicate, new_index
 from rivulet.llm.html_text import main_text
 from rivulet.llm.language_model import score_documents, tokens
-from rivulet.llm.license_scan import scan_licenses
+from rivulet.llm.license_scan import notices, scan_licenses, template_index
+from rivulet.llm.license_templates import all_templates
 from rivulet.llm.piece_encoding import encode_pieces, read_model
 from rivulet.llm.quality import score_quality
 from rivulet.llm.repeated_text import remove_repeats
@@ -125,6 +127,16 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.license, r.coverage, r.start_word) for r in found) == [(1, "MIT", 1.0, 1), (2, "CC-BY-NC-4.0", 1.0, 0)]
 
 
+def test_every_licence_is_told_from_the_others():
+    index = template_index(all_templates())
+    for name, text in all_templates():
+        assert [n[:1] + n[2:3] for n in notices(index, split_words(text))] == [(name, 1.0)]
+    header = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General
+    Public License as published by the Free Software Foundation; either version {} of the License, or any later version."""
+    for kind, version, name in (("", "2", "GPL-2.0"), ("Lesser ", "2.1", "LGPL-2.1"), ("Affero ", "3", "AGPL-3.0")):
+        assert [n[0] for n in notices(index, split_words(header.format(kind, version)))] == [name]
+
+
 def test_page_text():
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><a href=x>Home</a></nav>
     <div class="sidebar">Other news, and more.</div><article><h1>A  title</h1><p>First &amp; <b>long</b> sentence, with
