@@ -137,6 +137,14 @@ def test_every_licence_is_told_from_the_others():
         assert [n[0] for n in notices(index, split_words(header.format(kind, version)))] == [name]
 
 
+def test_short_notices_need_the_name_of_the_licence():
+    index = template_index(all_templates())
+    for text, names in [("Licensed under the BSD License", []), ("Licensed under the Apache License", []),
+                        ("Released under MIT License", ["MIT"]), ("Licensed under the BSD License. Licensed under the MIT License.", ["MIT"]),
+                        ("Licensed under the Apache License 2.0", ["Apache-2.0"]), ("Licensed under CC BY-SA 3.0", [])]:
+        assert [n[0] for n in notices(index, split_words(text))] == names
+
+
 def test_page_text():
     page = """<html><head><title>T</title></head><body><header>Site</header><nav><a href=x>Home</a></nav>
     <div class="sidebar">Other news, and more.</div><article><h1>A  title</h1><p>First &amp; <b>long</b> sentence, with
