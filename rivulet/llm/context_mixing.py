@@ -1,8 +1,8 @@
 """Probabilities of words by logistic mixing of bit predictors.
 
 A word is spelled as its bytes and a closing space, each byte as eight bits.
-Five predictors see the bits before: the last one to four bytes, and the whole
-word so far. Each keeps how often a 0 and a 1 followed its context, in a table
+Six predictors see the bits before: the last one to four bytes, the whole word
+so far, and that together with the word before it in the text. Each keeps how often a 0 and a 1 followed its context, in a table
 of fixed size addressed by a hash. Their predictions are added as log-odds with
 weights; a gate that tells how well the two longest contexts are known chooses
 the set of weights. A last table refines the mixed probability to what was seen
@@ -13,12 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 
-# Table sizes as powers of two: contexts of one to four bytes, and the word so far.
-TABLE_BITS = (17, 18, 19, 20, 20)
+# Table sizes as powers of two: contexts of one to four bytes, the word so far, and that after the word before.
+TABLE_BITS = (17, 18, 19, 20, 20, 21)
 INPUTS = len(TABLE_BITS) + 1
 LONGEST_PREFIX = 32
-PREFIX_STEPS, TAIL_STEPS = np.array([1, 2, 3, 5, 9, 33, 257]), np.array([1, 4, 32])
-GATES = (len(PREFIX_STEPS) + 1) * (len(TAIL_STEPS) + 1)
+PREFIX_STEPS, PAIR_STEPS = np.array([1, 2, 3, 5, 9, 33, 257]), np.array([1, 4, 32])
+GATES = (len(PREFIX_STEPS) + 1) * (len(PAIR_STEPS) + 1)
 CELLS = 48  # of the refining table, over log-odds from -12 to 12
 AT_ONCE = 4000  # words
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -28,18 +28,21 @@ def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
 
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Bytes of all words with closing spaces, where each word starts, and the hashed contexts of each byte."""
+def spelled(words: list[bytes], before: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Bytes of all words with closing spaces, where each word starts, and the hashed contexts of each byte.
+
+    ``before`` has a hash of the word that stands before each one.
+    """
     data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
     starts = np.cumsum(lengths) - lengths
     offset = np.arange(len(data)) - np.repeat(starts, lengths)
     contexts, mixed = [], np.zeros(len(data), np.uint64)
     for back in range(1, 5):
-        before = np.zeros(len(data), np.uint64)
-        before[back:] = data[:-back]
-        before[offset < back] = 0
-        mixed = (mixed + before + np.uint64(1)) * _A
+        byte = np.zeros(len(data), np.uint64)
+        byte[back:] = data[:-back]
+        byte[offset < back] = 0
+        mixed = (mixed + byte + np.uint64(1)) * _A
         contexts.append(mixed)
     prefix = mixed.copy()
     prefix[starts] = 1
@@ -49,7 +52,7 @@ def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray
         prefix[here] = (prefix[here - 1] ^ data[here - 1]) * _B + np.uint64(at)
         prefix[here] ^= prefix[here] >> np.uint64(29)
         alive = alive[lengths[alive] > at + 1]
-    return data, starts, [*contexts, prefix]
+    return data, starts, [*contexts, prefix, (prefix ^ np.repeat(before, lengths) * _B) * _A]
 
 
 def steps(data: np.ndarray, contexts: list[np.ndarray]):
@@ -75,11 +78,10 @@ def empty_tables() -> list[np.ndarray]:
     return [np.zeros(2 << bits) for bits in TABLE_BITS]
 
 
-def count(tables: list[np.ndarray], words: list[bytes], times: np.ndarray) -> None:
+def count(tables: list[np.ndarray], words: list[bytes], before: np.ndarray, times: np.ndarray) -> None:
     """Add words, each seen ``times`` often, to the tables."""
     for k in range(0, len(words), AT_ONCE):
-        part = words[k:k + AT_ONCE]
-        data, starts, contexts = spelled(part)
+        data, starts, contexts = spelled(words[k:k + AT_ONCE], before[k:k + AT_ONCE])
         weight = np.repeat(times[k:k + AT_ONCE].astype(float), np.diff([*starts, len(data)]))
         for places, bit in steps(data, contexts):
             for table, slot in zip(tables, places):
@@ -102,7 +104,7 @@ class ContextMixer:
         state = np.zeros(self.STATE) if state is None else state
         a, b, c = GATES * INPUTS ** 2, GATES * INPUTS * (INPUTS + 1), GATES * (INPUTS * (INPUTS + 1) + CELLS)
         self.curvature = state[:a].reshape(GATES, INPUTS, INPUTS) + np.eye(INPUTS)
-        start = np.array([0.05, 0.1, 0.15, 0.3, 0.4, 0.0])
+        start = np.array([0.05, 0.1, 0.15, 0.2, 0.3, 0.3, 0.0])
         self.weights = np.linalg.solve(self.curvature, (state[a:b].reshape(GATES, INPUTS) + start)[..., None])[..., 0]
         self.start = start
         self.hits, self.cases = state[b:c].reshape(GATES, CELLS).copy(), state[c:].reshape(GATES, CELLS).copy()
@@ -117,22 +119,22 @@ class ContextMixer:
         for k, (table, odds, slot) in enumerate(zip(self.tables, self.odds, places)):
             if seen is None:
                 x[:, k] = odds[slot]
-                if k > 2:
+                if k > 3:
                     known.append(table[2 * slot] + table[2 * slot + 1])
             else:
                 zeros, ones = table[2 * slot], table[2 * slot + 1]
                 zeros, ones = np.maximum(zeros - (1 - seen), 0), np.maximum(ones - seen, 0)
                 x[:, k] = log_odds(zeros, ones)
-                if k > 2:
+                if k > 3:
                     known.append(zeros + ones)
-        tail, prefix = known
-        gate = sum((prefix >= step).astype(np.uint8) for step in PREFIX_STEPS) * np.uint8(len(TAIL_STEPS) + 1)
-        return x, gate + sum((tail >= step).astype(np.uint8) for step in TAIL_STEPS)
+        prefix, pair = known
+        gate = sum((prefix >= step).astype(np.uint8) for step in PREFIX_STEPS) * np.uint8(len(PAIR_STEPS) + 1)
+        return x, gate + sum((pair >= step).astype(np.uint8) for step in PAIR_STEPS)
 
-    def learn(self, words: list[bytes], times: np.ndarray) -> None:
+    def learn(self, words: list[bytes], before: np.ndarray, times: np.ndarray) -> None:
         """Predict each word as if it had been seen once less, then improve weights and the refining table."""
         for k in range(0, len(words), AT_ONCE):
-            data, starts, contexts = spelled(words[k:k + AT_ONCE])
+            data, starts, contexts = spelled(words[k:k + AT_ONCE], before[k:k + AT_ONCE])
             weight = np.repeat(times[k:k + AT_ONCE].astype(float), np.diff([*starts, len(data)]))
             for places, bit in steps(data, contexts):
                 x, gate = self.inputs(places, bit)
@@ -155,11 +157,11 @@ class ContextMixer:
     def cell(mixed: np.ndarray) -> np.ndarray:
         return np.clip((mixed + 12) * (CELLS / 24), 0, CELLS - 1).astype(np.int64)
 
-    def log10(self, words: list[bytes]) -> np.ndarray:
-        """log10 of the probability of each word."""
+    def log10(self, words: list[bytes], before: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each word after the one before it."""
         out = []
         for k in range(0, len(words), AT_ONCE):
-            data, starts, contexts = spelled(words[k:k + AT_ONCE])
+            data, starts, contexts = spelled(words[k:k + AT_ONCE], before[k:k + AT_ONCE])
             total = np.zeros(len(data))
             for places, bit in steps(data, contexts):
                 x, gate = self.inputs(places, None)

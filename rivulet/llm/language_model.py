@@ -1,19 +1,20 @@
 """Log probabilities of documents under a context-mixing model of their words.
 
 A text is its words, lower-cased in A-Z and cut at ASCII white space, and one
-end token. The model (see ``context_mixing``) spells every word bit by bit, so
-words it has never seen get a probability too. It learns from all documents
-outside the held-out seventh. Two plain predictors of whole words are mixed in:
-how often the word occurs in the training texts, and how often it has occurred
-in the document so far. Next to the score stands that of a unigram count model
-with add-one smoothing.
-
-Each text is read once and turned into packed blocks: which word, by document
-and how often, sorted into buckets by a hash of the word. A bucket has all
-places of its words, so it can count and score each distinct word once and give
-every document its share. The number of buckets follows the size of the texts.
-The few thousand most frequent words would fill some buckets alone; they stay
-with their documents, and their counts and scores are broadcast.
+end token. The model (see ``context_mixing``) spells every word bit by bit, given
+the word before it, so words it has never seen get a probability too and the
+order of words counts. It learns from all documents outside the held-out
+seventh: each task counts hashed contexts over its running texts in tables of
+fixed size, and only these tables are added up and shared. How often a word has
+occurred in the document so far is mixed in. Next to the score stands that of a
+unigram count model with add-one smoothing.
+
+For the unigram model the texts are turned into packed blocks: which word, by
+document and how often, sorted into buckets by a hash of the word. A bucket has
+all places of its words, so it can count each distinct word once and give every
+document its share. The number of buckets follows the size of the texts. The few
+thousand most frequent words would fill some buckets alone; they stay with their
+documents, and their counts are broadcast.
 
 Null and empty texts consist of the end token. Rows that repeat a doc_id are
 scored one by one.
@@ -27,7 +28,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import ROWS_AT_ONCE, crc_remainder, map_arrow, read_columns, saved, small_batches
@@ -36,8 +37,8 @@ from rivulet.llm.context_mixing import TABLE_BITS, ContextMixer, count, empty_ta
 FOLDS, HELD_OUT_FOLD = 7, 2
 # At most so many words are treated as frequent; a word that takes this part of the tokens always is.
 FREQUENT = 4096
-# Shares of the predictor from the document so far, and of the training counts in the rest.
-MEMORY_SHARE, COUNT_SHARE = 0.1, 0.85
+# Share of the predictor from the document so far.
+MEMORY_SHARE = 0.1
 # Bytes of text for each bucket of words.
 BUCKET_BYTES = 8 << 20
 BLOCK_DOCS = ROWS_AT_ONCE  # documents packed together
@@ -45,13 +46,18 @@ PART = 1 << 14  # table entries in one row when tables are added up
 ADDED_FIRST = 64  # groups of tasks whose tables are added up before the rest
 DOCUMENTS, FREQUENT_WORDS = -2, -1  # in place of a bucket
 
-BLOCKS = "bucket int, held_out boolean, row array<long>, word array<int>, n array<int>, length array<int>, words binary, doc_id array<long>"
+BLOCKS = "bucket int, held_out boolean, row array<long>, word array<int>, n array<int>, words binary, doc_id array<long>, score array<double>"
 
 
 def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), b""]
 
 
+def is_held_out() -> Column:
+    """Whether a document is kept out of training."""
+    return F.coalesce(crc_remainder(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD, F.lit(False))
+
+
 def frequent_words(docs: DataFrame) -> list[bytes]:
     """Words that take a large part of the tokens anywhere; a word frequent over all is so in some task."""
 
@@ -74,9 +80,10 @@ def frequent_words(docs: DataFrame) -> list[bytes]:
         return [bytes(r.word) for r in top.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
 
 
-def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int) -> DataFrame:
-    """The documents as packed rows: places of words by bucket, of frequent words, and the documents themselves."""
+def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int, mixer: ContextMixer) -> DataFrame:
+    """The documents as packed rows: places of words by bucket, of frequent words, and the documents with their scores."""
     shared = docs.sparkSession.sparkContext.broadcast({w: k for k, w in enumerate(frequent)})
+    model = docs.sparkSession.sparkContext.broadcast(mixer)
 
     def each(batches):
         row = TaskContext.get().partitionId() << 33
@@ -94,6 +101,7 @@ def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int) -> DataFra
                 lengths.append(len(found))
             if not lengths:
                 continue
+            scores = Running(batch.column(2).to_pylist()).scores(model.value)
             at, word, n = map(np.concatenate, (rows, words, times))
             lengths = np.array(lengths, np.int32)
             names = list(numbers)
@@ -103,7 +111,7 @@ def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int) -> DataFra
             out = []
             for held in (False, True):
                 of = np.flatnonzero(held_out == held)
-                out.append((DOCUMENTS, held, of + row, None, lengths[of], None, None, [doc_ids[k] for k in of]))
+                out.append((DOCUMENTS, held, of + row, None, lengths[of], None, [doc_ids[k] for k in of], scores[of]))
                 mine = np.flatnonzero(held_out[at] == held)
                 mine = mine[np.argsort(place[mine], kind="stable")]
                 for part in np.split(mine, np.flatnonzero(np.diff(place[mine])) + 1):
@@ -115,14 +123,13 @@ def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int) -> DataFra
                     else:
                         used, local = np.unique(word[part], return_inverse=True)
                         spelled = b" ".join([names[w] for w in used])
-                    out.append((b, held, at[part].astype(np.int64) + row, local.astype(np.int32), n[part], lengths[at[part]], spelled, None))
+                    out.append((b, held, at[part].astype(np.int64) + row, local.astype(np.int32), n[part], spelled, None, None))
             row += len(lengths)
-            types = [pa.int32(), pa.bool_(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 3, pa.binary(), pa.list_(pa.int64())]
+            types = [pa.int32(), pa.bool_(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 2, pa.binary(), pa.list_(pa.int64()), pa.list_(pa.float64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
-                                             names=["bucket", "held_out", "row", "word", "n", "length", "words", "doc_id"])
+                                             names=["bucket", "held_out", "row", "word", "n", "words", "doc_id", "score"])
 
-    held = F.coalesce(crc_remainder(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD, F.lit(False))
-    return map_arrow(docs.select(F.col("doc_id").cast("long").alias("doc_id"), held.alias("held_out"), "text"), each, BLOCKS)
+    return map_arrow(docs.select(F.col("doc_id").cast("long").alias("doc_id"), is_held_out().alias("held_out"), "text"), each, BLOCKS)
 
 
 def counted(table: pa.Table) -> tuple[dict[bytes, int], list[np.ndarray]]:
@@ -156,19 +163,48 @@ def vocabulary(blocks: DataFrame) -> DataFrame:
     return training.groupBy("bucket").applyInArrow(each, "words binary, n array<long>")
 
 
-def unpacked(batches):
+class Running:
+    """Texts as running words: the distinct (word before, word) pairs, and which of them stands at each place."""
+
+    def __init__(self, texts: list[str | None]):
+        numbers = defaultdict()
+        numbers.default_factory = numbers.__len__
+        found = [np.fromiter(map(numbers.__getitem__, tokens(text)), np.int64) for text in texts]
+        self.lengths = np.fromiter(map(len, found), np.int64, len(found))
+        self.word = np.concatenate(found)
+        names = list(numbers)
+        before = np.concatenate([[0], self.word[:-1] + 1])
+        before[np.cumsum(self.lengths) - self.lengths] = 0
+        pairs, self.place, self.times = np.unique(before * len(names) + self.word, return_inverse=True, return_counts=True)
+        self.words = [names[k] for k in (pairs % len(names)).tolist()]
+        self.before = np.array([0, *map(zlib.crc32, names)], np.uint64)[pairs // len(names)]
+
+    def scores(self, mixer: ContextMixer) -> np.ndarray:
+        """log10 probability of each text; words that it already had are remembered."""
+        doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        own = doc * (self.word.max() + 1) + self.word
+        order = np.argsort(own, kind="stable")
+        first = np.flatnonzero(np.diff(own[order], prepend=-1))
+        seen = np.empty(len(own))
+        seen[order] = np.arange(len(own)) - np.repeat(first, np.diff([*first, len(own)]))
+        mixed = mixer.log10(self.words, self.before)[self.place]
+        again = np.log10((1 - MEMORY_SHARE) * 10.0 ** np.maximum(mixed, -300) + MEMORY_SHARE * seen / self.lengths[doc])
+        return np.bincount(doc, np.where(seen > 0, again, np.log10(1 - MEMORY_SHARE) + mixed), len(self.lengths))
+
+
+def running(batches):
     for batch in batches:
-        for words, n in zip(batch.column(0), batch.column(1)):
-            yield words.as_py().split(b" "), n.values.to_numpy()
+        for k in range(0, len(batch), BLOCK_DOCS):
+            yield Running(batch.column(0).slice(k, BLOCK_DOCS).to_pylist())
 
 
-def fit_tables(words: DataFrame, frequent: list[bytes], times: np.ndarray) -> list[np.ndarray]:
-    """The predictors' tables over all training words: one set per task, added up part by part in two steps."""
+def fit_tables(texts: DataFrame) -> list[np.ndarray]:
+    """The predictors' tables over all training texts: one set per task, added up part by part in two steps."""
 
     def each(batches):
         tables, group = empty_tables(), TaskContext.get().partitionId() % ADDED_FIRST
-        for names, n in unpacked(batches):
-            count(tables, names, n)
+        for part in running(batches):
+            count(tables, part.words, part.before, part.times)
         whole = np.concatenate(tables).astype(np.float32)
         del tables
         for k in range(0, len(whole), PART):
@@ -184,50 +220,35 @@ def fit_tables(words: DataFrame, frequent: list[bytes], times: np.ndarray) -> li
         return table.slice(0, 1).select(["part", "tasks"]).append_column("counts", pa.array([total.astype(np.float32).tobytes()], pa.binary()))
 
     schema = "part int, tasks int, counts binary"
-    added = map_arrow(words, each, schema).groupBy("part", "tasks").applyInArrow(add, schema).groupBy("part").applyInArrow(add, schema)
+    added = map_arrow(texts, each, schema).groupBy("part", "tasks").applyInArrow(add, schema).groupBy("part").applyInArrow(add, schema)
     tables = empty_tables()
     whole = np.zeros(-(-sum(map(len, tables)) // PART) * PART)
-    for r in added.collect():
+    with small_batches(texts.sparkSession):
+        parts = added.collect()
+    for r in parts:
         whole[r.part * PART:(r.part + 1) * PART] = np.frombuffer(r.counts, np.float32)
-    tables = np.split(whole[:sum(map(len, tables))], np.cumsum([2 << bits for bits in TABLE_BITS])[:-1])
-    count(tables, frequent, times)
-    return [t.astype(np.float32) for t in tables]
+    return [t.astype(np.float32) for t in np.split(whole[:sum(map(len, tables))], np.cumsum([2 << bits for bits in TABLE_BITS])[:-1])]
 
 
-def fit_mixer(words: DataFrame, frequent: list[bytes], times: np.ndarray) -> ContextMixer:
-    """The model: tables first, then weights and refinements, learnt by every task from its words and added up."""
-    tables = fit_tables(words, frequent, times)
-    shared = words.sparkSession.sparkContext.broadcast(tables)
+def fit_mixer(texts: DataFrame) -> ContextMixer:
+    """The model: tables first, then weights and refinements, learnt by every task from its texts and added up."""
+    tables = fit_tables(texts)
+    shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     def each(batches):
         mixer = ContextMixer(shared.value)
-        for names, n in unpacked(batches):
-            mixer.learn(names, n)
+        for part in running(batches):
+            mixer.learn(part.words, part.before, part.times)
         yield pa.RecordBatch.from_arrays([pa.array(range(mixer.STATE), pa.int32()), pa.array(mixer.state())], names=["k", "value"])
 
-    mixer = ContextMixer(tables)
-    mixer.learn(frequent, times)
-    state = mixer.state()
-    for k, value in map_arrow(words, each, "k int, value double").groupBy("k").agg(F.sum("value")).collect():
-        state[k] += value
+    state = np.zeros(ContextMixer.STATE)
+    with small_batches(texts.sparkSession):
+        learnt = map_arrow(texts, each, "k int, value double").groupBy("k").agg(F.sum("value")).collect()
+    for k, value in learnt:
+        state[k] = value
     return ContextMixer(tables, state)
 
 
-def word_scores(times: np.ndarray, total: int, spelled: np.ndarray) -> np.ndarray:
-    """log10 of words' probabilities from their training counts and their spelling."""
-    both = COUNT_SHARE * times / max(total, 1) + (1 - COUNT_SHARE) * 10.0 ** np.maximum(spelled, -300)
-    return np.where(times > 0, np.log10(both), np.log10(1 - COUNT_SHARE) + spelled)
-
-
-def with_memory(scores: np.ndarray, n: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """log10 of meeting words with ``scores`` ``n`` times each in documents of ``length`` tokens that are remembered."""
-    out = np.log10(1 - MEMORY_SHARE) + scores
-    again = np.repeat(np.arange(len(n)), n - 1)
-    seen = np.arange(len(again)) - np.repeat(np.cumsum(n - 1) - (n - 1), n - 1) + 1
-    later = (1 - MEMORY_SHARE) * 10.0 ** np.maximum(scores[again], -300) + MEMORY_SHARE * seen / length[again]
-    return out + np.bincount(again, np.log10(later), len(n))
-
-
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text) with its score and that of the unigram model.
 
@@ -238,7 +259,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     frequent = frequent_words(docs)
-    blocks = saved(word_blocks(docs, frequent, buckets), "word-blocks")
+    # every task that learns holds a set of tables and hands it over, so there are only as many as run at once, twice over
+    mixer = fit_mixer(docs.where(~is_held_out()).select("text").coalesce(2 * sc.defaultParallelism))
+    blocks = saved(word_blocks(docs, frequent, buckets, mixer), "word-blocks")
 
     training = blocks.where("NOT held_out")
     n_train = training.where(F.col("bucket") == DOCUMENTS).agg(
@@ -255,44 +278,37 @@ def score_documents(docs: DataFrame) -> DataFrame:
     for k, n in map_arrow(rows, frequent_counts, "k int, n double").groupBy("k").agg(F.sum("n")).collect():
         times[k] = n
 
-    words = saved(vocabulary(blocks), "vocabulary")
-    distinct = (words.agg(F.sum(F.size("n"))).first()[0] or 0) + int((times > 0).sum())
-    known = times > 0
-    # every task that learns holds a set of tables and hands it over, so there are only as many as run at once, twice over
-    mixer = fit_mixer(words.repartition(min(buckets, 2 * sc.defaultParallelism)), [w for w, k in zip(frequent, known) if k], times[known])
-    model = sc.broadcast(mixer)
-    often = sc.broadcast((times, word_scores(times, n_train, mixer.log10(frequent))))
+    distinct = (vocabulary(blocks).agg(F.sum(F.size("n"))).first()[0] or 0) + int((times > 0).sum())
+    often = sc.broadcast(times)
 
-    def shares(block: tuple, word: np.ndarray, times: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
-        """What the words of a block (row, n, length; sorted by row) add to each document."""
-        row, n, length = (c.values.to_numpy() for c in block)
+    def shares(block: tuple, word: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+        """What the words of a block (row, n; sorted by row) add to each document."""
+        row, n = (c.values.to_numpy() for c in block)
         at = np.flatnonzero(np.diff(row, prepend=-1))
-        parts = n * (times[word] > 0), n * np.log10(times[word] + 1), with_memory(scores[word], n, length)
+        parts = n * (times[word] > 0), n * np.log10(times[word] + 1)
         return [row[at], *(np.add.reduceat(x, at) for x in parts)]
 
     def packed(parts: list) -> dict:
-        names = ("row", "n_known", "logs", "score")
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)] * 2
+        names = ("row", "n_known", "logs")
+        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return dict(zip(names, map(pa.array, columns)))
 
     def bucket_shares(table: pa.Table) -> pa.Table:
         counts, local = counted(table)
         times = np.fromiter(counts.values(), np.int64, len(counts))
-        scores = word_scores(times, n_train, model.value.log10(list(counts)))
-        blocks = zip(*(table.column(c) for c in ("row", "n", "length")))
-        return pa.table(packed([shares(block, word, times, scores) for block, word in zip(blocks, local)]))
+        blocks = zip(*(table.column(c) for c in ("row", "n")))
+        return pa.table(packed([shares(block, word, times) for block, word in zip(blocks, local)]))
 
     def frequent_shares(batches):
-        times, scores = often.value
         for batch in batches:
             yield pa.RecordBatch.from_pydict(packed(
-                [shares(block, word.values.to_numpy(), times, scores) for *block, word in zip(*batch.columns)]))
+                [shares(block, word.values.to_numpy(), often.value) for *block, word in zip(*batch.columns)]))
 
-    share = "row long, n_known long, logs double, score double"
+    share = "row long, n_known long, logs double"
     by_word = blocks.where("bucket >= 0").groupBy("bucket").applyInArrow(bucket_shares, share).unionByName(
-        map_arrow(blocks.where(F.col("bucket") == FREQUENT_WORDS).select("row", "n", "length", "word"), frequent_shares, share))
+        map_arrow(blocks.where(F.col("bucket") == FREQUENT_WORDS).select("row", "n", "word"), frequent_shares, share))
     documents = blocks.where(F.col("bucket") == DOCUMENTS).select(
-        "held_out", F.explode(F.arrays_zip("row", "doc_id", "n")).alias("d")).select("d.row", "d.doc_id", "held_out", F.col("d.n").alias("n_tokens"))
+        "held_out", F.explode(F.arrays_zip("row", "doc_id", "n", "score")).alias("d")).select("d.row", "d.doc_id", "held_out", F.col("d.n").alias("n_tokens"), "d.score")
     return (
         documents.unionByName(by_word, allowMissingColumns=True).groupBy("row")
         .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").cast("long").alias("n_tokens"),

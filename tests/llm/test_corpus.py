@@ -193,6 +193,14 @@ def test_scores_of_the_language_model(docs):
         assert math.isfinite(got[k].score) and got[k].score < 0
 
 
+def test_order_of_words_counts_in_the_language_model(spark):
+    held = [k for k in range(100) if zlib.crc32(str(k).encode()) % 7 == 2][:2]
+    texts = {k: " ".join(WORDS * 3) for k in range(100)} | {held[1]: " ".join(WORDS[::-1] * 3)}
+    got = by_id(score_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert got[held[0]].base_score == pytest.approx(got[held[1]].base_score)
+    assert got[held[0]].score > got[held[1]].score + 5
+
+
 def test_quality_on_held_out_rows(spark):
     rows = [(k, prose(k, 80) if k % 2 else "Buy!! " * 60 + str(k)) for k in range(400)] + [(1000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
