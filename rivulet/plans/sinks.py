@@ -18,7 +18,8 @@ from rivulet.sinks.jdbc import JdbcTarget, derby_target, read_table as jdbc_read
 from rivulet.sources.tables import read_table
 
 ROLL_LIMIT_TEST_BYTES = 1024
-ROWS_PER_COMMIT = 20
+INGEST_STEPS = 5
+APPENDS = 10
 
 
 def word_tuples(spark: SparkSession, base: str) -> DataFrame:
@@ -156,21 +157,31 @@ def run_bucketed_append(spark: SparkSession, base: str) -> DataFrame:
     return orc_table.read_rows(spark, name)
 
 
-def numbered_commits(rows: DataFrame, rows_per_commit: int = ROWS_PER_COMMIT) -> DataFrame:
+def numbered_commits(rows: DataFrame, rows_per_commit: int = orc_table.ROWS_PER_COMMIT) -> DataFrame:
     """People in arrival order (emitted_at, msg_id), with the commit each belongs to."""
     numbered = with_ordinal(rows, ["emitted_at", "msg_id"], name="arrival_no")
     return numbered.withColumn("commit_no", F.floor((F.col("arrival_no") - 1) / rows_per_commit).cast("long"))
 
 
-def ingest_commits(rows: DataFrame, name: str, stop_before: int | None = None) -> None:
-    """Ingest the numbered rows of every commit that the table lacks.
+def ingest_commits(rows: DataFrame, name: str, stop_before: int | None = None, steps: int = INGEST_STEPS) -> None:
+    """Ingest the numbered rows of every commit that the table lacks, in ``steps`` parts.
 
-    With ``stop_before`` the job stops just before it finishes that commit: its
-    rows and later ones are written, but no reader sees them, and the next run
-    writes them again.
+    The commits of a part become visible when it is written, so a stop loses the
+    work of one part at most. With ``stop_before`` the job stops just before it
+    finishes that commit: its rows are written, but no reader sees them, and the
+    next run writes them again.
     """
-    written = orc_table.write_commits(record_mapping(rows, carry=("commit_no",)), name)
-    orc_table.finish(written if stop_before is None else written.where(F.col("commit_no") < stop_before), name)
+    mapped = record_mapping(rows, carry=("commit_no",))
+    first, last = rows.agg(F.min("commit_no"), F.max("commit_no")).first()
+    if first is None:
+        return
+    size = -(-(last - first + 1) // steps)
+    for start in range(first, last + 1, size):
+        written = orc_table.write_commits(mapped.where(F.col("commit_no").between(start, start + size - 1)), name)
+        if stop_before is not None and stop_before < start + size:
+            orc_table.finish(written.where(F.col("commit_no") < stop_before), name)
+            return
+        orc_table.finish(written, name)
 
 
 def person_ingest(spark: SparkSession, base: str, buckets: int | None) -> DataFrame:
@@ -191,7 +202,27 @@ def run_person_ingest_job(spark: SparkSession, base: str) -> DataFrame:
     return person_ingest(spark, base, orc_table.BUCKETS)
 
 
-def bulk_load(spark: SparkSession, csv_path: str, name: str) -> None:
-    """Load delimited person files (id,name,sex,age as text) into the person table."""
+def run_person_table_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """Files per age before and after the small files of many appends are merged."""
+    name = new_person_table(spark, orc_table.BUCKETS)
+    rows = people(spark, base)
+    for k in range(APPENDS):
+        orc_table.append_commit(record_mapping(rows.where(F.pmod("msg_id", F.lit(APPENDS)) == k)).drop("msg_id"), name, k)
+    before = orc_table.file_counts(spark, name).withColumnRenamed("files", "files_before").checkpoint()
+    merged = new_run_dir(spark, "merged-people")
+    ages = orc_table.merge_files(spark, name, merged)
+    orc_table.use_merged(spark, name, merged, ages[::2])  # stopped half-way
+    orc_table.compact(spark, name, new_run_dir(spark, "merged-people"))
+    after = orc_table.file_counts(spark, name).withColumnRenamed("files", "files_after")
+    counts = orc_table.read_rows(spark, name).groupBy("age").agg(F.count("*").alias("row_count"))
+    same_age = counts.age.eqNullSafe(before.age), counts.age.eqNullSafe(after.age)
+    return counts.join(before, same_age[0]).join(after, same_age[1]).select(counts.age, "row_count", "files_before", "files_after")
+
+
+def bulk_load(spark: SparkSession, csv_path: str, name: str, load: str) -> None:
+    """Load delimited person files (id,name,sex,age as text) into the person table.
+
+    ``load`` names this load: repeating it adds nothing, and another name adds its rows.
+    """
     raw = files.read_csv(spark, csv_path, "id string, name string, sex string, age string")
-    orc_table.append_commit(record_mapping(raw, carry=()), name, 0)
+    orc_table.append_commit(record_mapping(raw, carry=()), name, F.xxhash64(F.lit(load)))

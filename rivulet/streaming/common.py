@@ -37,22 +37,23 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(folder).drop("batch")
 
 
+def latest_batch(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The last batch (before ``before``) that was written to ``folder`` to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    found = [st.getPath() for st in fs.listStatus(path) if st.getPath().getName().startswith("batch=")]
+    done = [int(p.getName().split("=", 1)[1]) for p in found if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+    return max((b for b in done if before is None or b < before), default=None)
+
+
 def latest_state(spark: SparkSession, folder: str, before: int, schema: StructType | str) -> DataFrame:
     """The state written by the latest batch before ``before``, or an empty frame."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return spark.createDataFrame([], schema)
-    ids = []
-    for st in fs.listStatus(jvm_path):
-        name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            b = int(name.split("=", 1)[1])
-            if b < before:
-                ids.append(b)
-    if not ids:
+    last = latest_batch(spark, folder, before)
+    if last is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/batch={max(ids)}")
+    return spark.read.schema(schema).parquet(f"{folder}/batch={last}")
 
 
 def run_available(
