@@ -112,24 +112,35 @@ def route_by_source(rows: DataFrame, period_s: int = 5) -> DataFrame:
     return ticks.unionByName(data)
 
 
+def tick_lines(stage: int, ticks: DataFrame, period_s: int) -> DataFrame:
+    """Lines (t, o, sid, line) of one stage's ``ticks`` (t, num); ``o`` orders lines of the same time.
+
+    Stage 1 writes '__system<p>' and then its counter, stage 2 '===>__system<p>'.
+    """
+    texts = [(0, F.lit(f"__system{int(period_s)}")), (1, F.col("num").cast("string"))] if stage == 1 else [
+        (2, F.lit(f"===>__system{int(period_s)}"))]
+    lines = F.array(*[F.struct(F.lit(o).alias("o"), F.lit(None).cast("long").alias("sid"), text.alias("line")) for o, text in texts])
+    return ticks.select("t", F.inline(lines))
+
+
+def data_lines(rows: DataFrame) -> DataFrame:
+    """Lines (t, o, sid, line) of sentences."""
+    return rows.select(micros(F.col("ts")).alias("t"), F.lit(3).alias("o"), F.col("sentence_id").alias("sid"),
+                       F.coalesce(F.col("sentence"), F.lit("null")).alias("line"))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """(line_no, ts, line) of lines (t, o, sid, line), numbered from 1."""
+    return with_ordinal(lines, ["t", "o", "sid"], name="line_no").select("line_no", from_micros(F.col("t")).alias("ts"), "line")
+
+
 def tick_timeline(rows: DataFrame, first_s: int = 5, second_s: int = 10) -> DataFrame:
-    """(line_no, ts, line): data lines interleaved with two stages' tick lines.
+    """(line_no, ts, line): sentences interleaved with the tick lines of two stages.
 
-    Stage one writes '__system<p>' and then its counter at each of its ticks;
-    stage two writes '===>__system<p>' at each of its own ticks. At equal
-    times the order is: stage-one tick, its counter, stage-two tick, data.
+    At equal times the order is: stage-one tick, its counter, stage-two tick, data.
     """
-    one = tick_series(rows, first_s)
-    two = tick_series(rows, second_s)
-    lines = (
-        one.select(micros(F.col("tick_ts")).alias("t"), F.lit(0).alias("o"), F.lit(None).cast("long").alias("sid"),
-                   F.lit(f"__system{int(first_s)}").alias("line"))
-        .unionByName(one.select(micros(F.col("tick_ts")).alias("t"), F.lit(1).alias("o"), F.lit(None).cast("long").alias("sid"),
-                                F.col("num").cast("string").alias("line")))
-        .unionByName(two.select(micros(F.col("tick_ts")).alias("t"), F.lit(2).alias("o"), F.lit(None).cast("long").alias("sid"),
-                                F.lit(f"===>__system{int(second_s)}").alias("line")))
-        .unionByName(rows.select(micros(F.col("ts")).alias("t"), F.lit(3).alias("o"), F.col("sentence_id").alias("sid"),
-                                 F.coalesce(F.col("sentence"), F.lit("null")).alias("line")))
-    )
-    numbered = with_ordinal(lines, ["t", "o", "sid"], name="line_no")
-    return numbered.select("line_no", from_micros(F.col("t")).alias("ts"), "line")
+    lines = data_lines(rows)
+    for stage, period_s in ((1, first_s), (2, second_s)):
+        ticks = tick_series(rows, period_s).select(micros(F.col("tick_ts")).alias("t"), "num")
+        lines = lines.unionByName(tick_lines(stage, ticks, period_s))
+    return numbered_lines(lines)

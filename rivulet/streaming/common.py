@@ -63,6 +63,7 @@ def run_available(
     sink_path: str | None = None,
     output_mode: str = "append",
     state_partitions: int | None = None,
+    idle_batches: bool = True,
 ) -> None:
     """Process everything available now, then stop; resumes from ``checkpoint``.
 
@@ -70,18 +71,25 @@ def run_available(
     starts, from ``spark.sql.shuffle.partitions``; that setting is applied
     here (default: the cluster's parallelism) only while the query starts,
     and a restart keeps the number stored in the checkpoint.
+
+    State that expires by the wall clock makes Spark run empty batches for ever;
+    without ``idle_batches`` it expires when the next rows arrive.
     """
     spark = stream.sparkSession
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).trigger(availableNow=True)
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or spark.sparkContext.defaultParallelism))
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+                "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower()}
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         if handler is not None:
             query: StreamingQuery = writer.foreachBatch(handler).start()
         else:
             query = writer.format("parquet").start(sink_path)
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for name, value in previous.items():
+            spark.conf.set(name, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
