@@ -1,19 +1,23 @@
 """Extension points for user code: row functions and window functions.
 
 ``flat_map`` maps each row to zero or more rows with declared output fields;
-``window_apply`` runs user code over the rows of each window and key. Both
+``window_apply`` runs user code over the rows of each window and key;
+``window_aggregate`` sums up windows of any size from partial results. All
 run user Python in Arrow batches (``mapInPandas`` / ``applyInPandas``); the
 grouping, windows and shuffles stay in Spark.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from math import gcd
+from typing import Any, NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from rivulet.session import ship_package
 
@@ -96,6 +100,85 @@ def window_apply(
     return ordered.mapInPandas(run, out_schema)
 
 
+class Aggregation(NamedTuple):
+    """User code that sums up rows: partial results can be merged in any order and must be picklable."""
+
+    start: Callable[[], Any]
+    add: Callable[[Any, dict], Any]  # partial result, row -> partial result
+    merge: Callable[[Any, Any], Any]
+    finish: Callable[[Any], tuple]  # partial result -> output columns
+
+
+PANES_AT_ONCE = 10_000  # partial results that a task holds before it hands them on
+
+
+def window_aggregate(events: DataFrame, code: Aggregation, schema: str, length_s: int = 50, slide_s: int = 10) -> DataFrame:
+    """(window_start, window_end, ...): ``code`` applied to every sliding window that holds a row of ``events``.
+
+    Each task first sums up its own rows by pane, the stretch of time in which no
+    window starts or ends. Only these partial results are shuffled and copied to
+    their windows, so a large window is worked on by all tasks that hold its rows.
+    """
+    ship_package(events.sparkSession)
+    pane_us = gcd(int(length_s), int(slide_s)) * 1_000_000
+    columns = events.columns
+
+    def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        panes: dict[int, Any] = {}
+        for pdf in batches:
+            for pane, *values in zip(pdf["pane"].tolist(), *[pdf[c].tolist() for c in columns]):
+                panes[pane] = code.add(panes[pane] if pane in panes else code.start(), dict(zip(columns, values)))
+            if len(panes) >= PANES_AT_ONCE:
+                yield frame(panes)
+                panes = {}
+        yield frame(panes)
+
+    def frame(panes: dict[int, Any]) -> pd.DataFrame:
+        return pd.DataFrame({"pane": pd.Series(panes.keys(), dtype="int64"), "partial": [pickle.dumps(p) for p in panes.values()]})
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, partial = None, None
+        for pdf in batches:
+            done = []
+            for window, stored in zip(pdf["window_us"].tolist(), pdf["partial"]):
+                new = pickle.loads(stored)
+                if window == current:
+                    partial = code.merge(partial, new)
+                else:
+                    if current is not None:
+                        done.append((current, *code.finish(partial)))
+                    current, partial = window, new
+            yield pd.DataFrame(done, columns=names)
+        if current is not None:
+            yield pd.DataFrame([(current, *code.finish(partial))], columns=names)
+
+    out_schema = StructType([StructField("window_us", LongType()), *StructType.fromDDL(schema).fields])
+    names = out_schema.names
+    us = F.unix_micros("ts")
+    panes = events.where("ts IS NOT NULL").withColumn("pane", us - F.pmod(us, F.lit(pane_us))).mapInPandas(sum_up, "pane long, partial binary")
+    slide_us, length_us = int(slide_s) * 1_000_000, int(length_s) * 1_000_000
+    last = F.col("pane") - F.pmod(F.col("pane"), F.lit(slide_us))  # the last window that holds the pane
+    starts = F.sequence(last, F.col("pane") + pane_us - length_us, F.lit(-slide_us))
+    windows = panes.where(last >= F.col("pane") + pane_us - length_us).select(F.explode(starts).alias("window_us"), "partial")
+    results = windows.repartition("window_us").sortWithinPartitions("window_us").mapInPandas(finish, out_schema)
+    return results.select(F.timestamp_micros("window_us").alias("window_start"),
+                          F.timestamp_micros(F.col("window_us") + length_us).alias("window_end"), *names[1:])
+
+
+def longest_word(partial: tuple, word: str) -> str:
+    """The longer of two words; of equally long ones the first by code points."""
+    return word if partial[1] is None else min(partial[1], word, key=lambda w: (-len(w), w))
+
+
+# Example aggregation: number of rows, the longest word and the mean length of the words.
+WORD_LENGTHS = Aggregation(
+    start=lambda: (0, None, 0),
+    add=lambda p, row: (p[0] + 1, longest_word(p, row["word"]), p[2] + len(row["word"])),
+    merge=lambda a, b: (a[0] + b[0], longest_word(a, b[1]), a[2] + b[2]),
+    finish=lambda p: (p[0], p[1], p[2] / p[0]),
+)
+
+
 def tokens_of_args(rec: dict) -> Iterable[tuple]:
     """Example row function: one (request_id, pos, token) row per blank-separated token of args."""
     args = rec.get("args")

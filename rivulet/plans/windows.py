@@ -160,3 +160,11 @@ def run_window_apply(spark: SparkSession, base: str) -> DataFrame:
     schema = ("window_start timestamp, window_end timestamp, size long, new_rows long, expired_rows long, "
               "words long, top_word string")
     return window_apply(events(spark, base), window_summary, schema, [], LENGTH_S, SLIDE_S)
+
+
+def run_window_aggregate(spark: SparkSession, base: str) -> DataFrame:
+    """User code that sums up each window from partial results."""
+    from rivulet.operators.udfs import WORD_LENGTHS, window_aggregate
+
+    return window_aggregate(events(spark, base).select("ts", "word"), WORD_LENGTHS, "size long, longest string, mean_length double",
+                            LENGTH_S, SLIDE_S)
