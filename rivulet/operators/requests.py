@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,3 +41,29 @@ def request_reply(
     return requests.dropDuplicates(["request_id"]).select(
         "request_id", dispatch(F.col("function"), F.col("args"), fns).alias("result")
     )
+
+
+def table_request_reply(requests: DataFrame, functions: dict[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """(request_id, result): one reply per distinct request_id, from functions over tables.
+
+    A function gets all requests that name it (request_id, args) as one table and
+    returns (request_id, result) for those that it answers. It may drop or combine
+    requests; callers that it leaves out, and those of unknown functions, get null.
+    """
+    distinct = requests.dropDuplicates(["request_id"]).select("request_id", "function", "args")
+    replies = [function(distinct.where(F.col("function") == name).select("request_id", "args")).select("request_id", "result")
+               for name, function in functions.items()]
+    if not replies:
+        return distinct.select("request_id", F.lit(None).cast("string").alias("result"))
+    return distinct.select("request_id").join(reduce(DataFrame.unionByName, replies), "request_id", "left")
+
+
+def look_up(counts: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that answers a word with its count in ``counts`` (word, cnt) and drops unknown ones."""
+    return lambda requests: requests.join(counts, requests.args == counts.word).select("request_id", F.col("cnt").cast("string").alias("result"))
+
+
+def same_args(requests: DataFrame) -> DataFrame:
+    """A function that answers with the number of requests that have the same argument."""
+    counts = requests.groupBy("args").agg(F.count("*").cast("string").alias("result"))
+    return requests.join(counts, "args").select("request_id", "result")

@@ -10,14 +10,18 @@ grouping, windows and shuffles stay in Spark.
 from __future__ import annotations
 
 import pickle
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from math import gcd
 from typing import Any, NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.functions import udtf
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult
 
 from rivulet.session import ship_package
 
@@ -37,6 +41,27 @@ def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], schema: Struc
     return df.mapInPandas(run, out_schema)
 
 
+def register_row_function(spark: SparkSession, name: str, fn: Callable[[dict, tuple[str, ...]], Iterable[tuple]], keys: list[str]) -> None:
+    """Let SQL call ``fn`` on every row of a table: ``SELECT * FROM name(TABLE(rows), 'a', 'b')``.
+
+    ``fn`` gets a row and the names given after the table. Its output has the
+    columns ``keys`` of the table and then one text column for each name.
+    """
+    # Spark asks for the columns in a process that doesn't see added packages, so the code travels along.
+    cloudpickle.register_pickle_by_value(sys.modules[fn.__module__])
+
+    class RowFunction:
+        @staticmethod
+        def analyze(row: AnalyzeArgument, *names: AnalyzeArgument) -> AnalyzeResult:
+            return AnalyzeResult(StructType([*[row.dataType[k] for k in keys], *[StructField(n.value, StringType()) for n in names]]))
+
+        def eval(self, row: Row, *names: str) -> Iterable[tuple]:
+            yield from fn(row.asDict(), names)
+
+    RowFunction.__module__ = "__main__"
+    spark.udtf.register(name, udtf(RowFunction))
+
+
 def window_apply(
     events: DataFrame,
     fn: Callable[[pd.DataFrame], pd.DataFrame],

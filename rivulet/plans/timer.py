@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rivulet.operators.requests import request_reply, request_transform
+from rivulet.operators.requests import look_up, request_reply, request_transform, same_args, table_request_reply
+from rivulet.operators.text import distinct_rows, word_count
 from rivulet.operators.ticks import kept_rows, route_by_source, tick_override, tick_series, tick_timeline
 from rivulet.sources.tables import read_table
 
@@ -48,6 +49,12 @@ def run_request_reply(spark: SparkSession, base: str) -> DataFrame:
     return request_reply(read_table(spark, base, "rpc_requests"))
 
 
+def run_table_request_reply(spark: SparkSession, base: str) -> DataFrame:
+    """Requests to 'test' are answered with a word's count, those to 'echo' with the number of equal ones."""
+    counts = word_count(distinct_rows(read_table(spark, base, "word_rows"), "seq"))
+    return table_request_reply(read_table(spark, base, "rpc_requests"), {"test": look_up(counts), "echo": same_args})
+
+
 # DuckDB statement of request_reply: only function 'test' exactly answers, retries once.
 REQUEST_REPLY_SQL = (
     "SELECT request_id, CASE WHEN function = 'test' AND args IS NOT NULL THEN args || '!!!!' END AS result "

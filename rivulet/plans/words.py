@@ -18,9 +18,10 @@ from rivulet.operators.text import (
     word_count,
     word_pairs,
 )
+from rivulet.operators.udfs import register_row_function
 from rivulet.sources.crawl import fetch_failures, fetch_results, latest_fetch, page_fetch
 from rivulet.sources.tables import read_table
-from rivulet.sources.topic import decode_urls
+from rivulet.sources.topic import decode_urls, url_parameters
 
 
 def good_pages(spark: SparkSession, base: str) -> DataFrame:
@@ -82,6 +83,13 @@ def run_decode_urls(spark: SparkSession, base: str) -> DataFrame:
     return decode_urls(messages(spark, base)).drop("value")
 
 
+def run_sql_url_parameters(spark: SparkSession, base: str) -> DataFrame:
+    """The parameters ref and page of every requested URL, by a SQL statement that calls a row function."""
+    register_row_function(spark, "url_parameters", url_parameters, ["msg_offset"])
+    urls = decode_urls(messages(spark, base)).where("status = 'ok'").select("msg_offset", "url")
+    return spark.sql("SELECT * FROM url_parameters(TABLE({urls}), 'ref', 'page')", urls=urls)
+
+
 def _results(spark: SparkSession, base: str) -> DataFrame:
     return fetch_results(decode_urls(messages(spark, base)), latest_fetch(read_table(spark, base, "crawl_pages")))
 
