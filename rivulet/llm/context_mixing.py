@@ -1,58 +1,90 @@
 """Probabilities of words by logistic mixing of bit predictors.
 
-A word is spelled as its bytes and a closing space, each byte as eight bits.
-Six predictors see the bits before: the last one to four bytes, the whole word
-so far, and that together with the word before it in the text. Each keeps how often a 0 and a 1 followed its context, in a table
-of fixed size addressed by a hash. Their predictions are added as log-odds with
-weights; a gate that tells how well the two longest contexts are known chooses
-the set of weights. A last table refines the mixed probability to what was seen
-in such cases.
+A word is spelled as its bytes and a closing space, each byte as eight bits. The
+first byte is its opening, which depends on the word before it; the rest is its
+tail, which depends on the opening. So tails are worked out once for each
+different word, and openings once for each word before.
+
+Six predictors see the bits before: the last one to four bytes, the whole word so
+far, and the word before (for openings) or the last six bytes (for tails). Each
+keeps how often a 0 and a 1 followed its context, in a table of fixed size
+addressed by a hash. Their predictions are added as log-odds with weights; a gate
+that tells how well the last two contexts are known chooses the set of weights. A
+last table refines the mixed probability to what was seen in such cases.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
-# Table sizes as powers of two: contexts of one to four bytes, the word so far, and that after the word before.
-TABLE_BITS = (17, 18, 19, 20, 20, 21)
+# Table sizes as powers of two, one for each predictor.
+TABLE_BITS = (17, 18, 19, 20, 20, 20)
 INPUTS = len(TABLE_BITS) + 1
-LONGEST_PREFIX = 32
 PREFIX_STEPS, PAIR_STEPS = np.array([1, 2, 3, 5, 9, 33, 257]), np.array([1, 4, 32])
 GATES = (len(PREFIX_STEPS) + 1) * (len(PAIR_STEPS) + 1)
 CELLS = 48  # of the refining table, over log-odds from -12 to 12
-AT_ONCE = 4000  # words
+AT_ONCE = 1 << 14  # bytes
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+class Spelled(NamedTuple):
+    """Different bytes to predict, each with its hashed contexts, and where words hold them.
+
+    Equal bytes in equal contexts are one entry; the k-th use of an entry is
+    ``entry[k]`` in word ``owner[k]``.
+    """
+
+    data: np.ndarray
+    contexts: list[np.ndarray]
+    entry: np.ndarray
+    owner: np.ndarray
+
+    def parts(self, *values: np.ndarray) -> Iterator[tuple]:
+        """(data, contexts, values) of a bounded number of entries at once."""
+        for k in range(0, len(self.data), AT_ONCE):
+            own = slice(k, k + AT_ONCE)
+            yield self.data[own], [c[own] for c in self.contexts], *(v[own] for v in values)
+
+    def weights(self, times: np.ndarray) -> np.ndarray:
+        """How often each entry occurs when its words occur ``times`` often."""
+        return np.bincount(self.entry, times[self.owner].astype(float), len(self.data))
+
+
 def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
 
 
-def spelled(words: list[bytes], before: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Bytes of all words with closing spaces, where each word starts, and the hashed contexts of each byte.
+def openings(first: np.ndarray, before: np.ndarray) -> Spelled:
+    """First bytes of words after words with the hashes ``before``."""
+    start, own = np.zeros(len(first), np.uint64), np.arange(len(first))
+    return Spelled(first.astype(np.uint8), [*[start] * (len(TABLE_BITS) - 1), (before + np.uint64(1)) * _A], own, own)
 
-    ``before`` has a hash of the word that stands before each one.
-    """
+
+def tails(words: list[bytes]) -> Spelled:
+    """What follows the first byte of each word, up to the closing space."""
     data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
     starts = np.cumsum(lengths) - lengths
-    offset = np.arange(len(data)) - np.repeat(starts, lengths)
-    contexts, mixed = [], np.zeros(len(data), np.uint64)
-    for back in range(1, 5):
-        byte = np.zeros(len(data), np.uint64)
-        byte[back:] = data[:-back]
-        byte[offset < back] = 0
-        mixed = (mixed + byte + np.uint64(1)) * _A
+    owner = np.repeat(np.arange(len(words)), lengths)
+    offset = np.arange(len(data)) - starts[owner]
+    # The bytes of a word so far, each hashed with its place, add up to a hash of them all.
+    place = (offset.astype(np.uint64) + np.uint64(1)) * _A
+    hashed = (place ^ data) * _B
+    hashed ^= hashed >> np.uint64(29)
+    summed = np.concatenate([[np.uint64(0)], np.cumsum(hashed * _A)])
+    prefix = summed[:-1] - summed[starts][owner]
+
+    rest = np.flatnonzero(offset > 0)
+    _, first, entry = np.unique((prefix[rest] ^ data[rest] * _B) * _A, return_index=True, return_inverse=True)
+    at = rest[first]
+    contexts, mixed = [], np.zeros(len(at), np.uint64)
+    for back in range(1, 7):
+        mixed = (mixed + np.where(offset[at] < back, 0, data[at - back]).astype(np.uint64) + np.uint64(1)) * _A
         contexts.append(mixed)
-    prefix = mixed.copy()
-    prefix[starts] = 1
-    alive = np.flatnonzero(lengths > 1)
-    for at in range(1, LONGEST_PREFIX):
-        here = starts[alive] + at
-        prefix[here] = (prefix[here - 1] ^ data[here - 1]) * _B + np.uint64(at)
-        prefix[here] ^= prefix[here] >> np.uint64(29)
-        alive = alive[lengths[alive] > at + 1]
-    return data, starts, [*contexts, prefix, (prefix ^ np.repeat(before, lengths) * _B) * _A]
+    return Spelled(data[at], [*contexts[:4], prefix[at] * _A, contexts[5]], entry, owner[rest])
 
 
 def steps(data: np.ndarray, contexts: list[np.ndarray]):
@@ -71,18 +103,16 @@ def steps(data: np.ndarray, contexts: list[np.ndarray]):
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log-odds of a 1 after so many zeros and ones, in single precision."""
-    return np.log((ones.astype(np.float32) + np.float32(0.02)) / (zeros.astype(np.float32) + np.float32(0.02)))
+    return np.log((ones + np.float32(0.02)) / (zeros + np.float32(0.02)), dtype=np.float32)
 
 
 def empty_tables() -> list[np.ndarray]:
     return [np.zeros(2 << bits) for bits in TABLE_BITS]
 
 
-def count(tables: list[np.ndarray], words: list[bytes], before: np.ndarray, times: np.ndarray) -> None:
+def count(tables: list[np.ndarray], spelled: Spelled, times: np.ndarray) -> None:
     """Add words, each seen ``times`` often, to the tables."""
-    for k in range(0, len(words), AT_ONCE):
-        data, starts, contexts = spelled(words[k:k + AT_ONCE], before[k:k + AT_ONCE])
-        weight = np.repeat(times[k:k + AT_ONCE].astype(float), np.diff([*starts, len(data)]))
+    for data, contexts, weight in spelled.parts(spelled.weights(times)):
         for places, bit in steps(data, contexts):
             for table, slot in zip(tables, places):
                 np.add.at(table, 2 * slot + bit, weight)
@@ -101,6 +131,7 @@ class ContextMixer:
     def __init__(self, tables: list[np.ndarray], state: np.ndarray | None = None):
         self.tables = tables
         self.odds = [log_odds(t[::2], t[1::2]) for t in tables]
+        self.known = [t[::2] + t[1::2] for t in tables[4:]]
         state = np.zeros(self.STATE) if state is None else state
         a, b, c = GATES * INPUTS ** 2, GATES * INPUTS * (INPUTS + 1), GATES * (INPUTS * (INPUTS + 1) + CELLS)
         self.curvature = state[:a].reshape(GATES, INPUTS, INPUTS) + np.eye(INPUTS)
@@ -115,61 +146,57 @@ class ContextMixer:
 
     def inputs(self, places: list[np.ndarray], seen: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds of a 1 from every predictor, and the gate. ``seen`` bits are first taken out of the tables once."""
-        x, known = np.ones((len(places[0]), INPUTS), np.float32), []
-        for k, (table, odds, slot) in enumerate(zip(self.tables, self.odds, places)):
-            if seen is None:
-                x[:, k] = odds[slot]
-                if k > 3:
-                    known.append(table[2 * slot] + table[2 * slot + 1])
-            else:
-                zeros, ones = table[2 * slot], table[2 * slot + 1]
-                zeros, ones = np.maximum(zeros - (1 - seen), 0), np.maximum(ones - seen, 0)
-                x[:, k] = log_odds(zeros, ones)
-                if k > 3:
-                    known.append(zeros + ones)
-        prefix, pair = known
-        gate = sum((prefix >= step).astype(np.uint8) for step in PREFIX_STEPS) * np.uint8(len(PAIR_STEPS) + 1)
-        return x, gate + sum((pair >= step).astype(np.uint8) for step in PAIR_STEPS)
-
-    def learn(self, words: list[bytes], before: np.ndarray, times: np.ndarray) -> None:
-        """Predict each word as if it had been seen once less, then improve weights and the refining table."""
-        for k in range(0, len(words), AT_ONCE):
-            data, starts, contexts = spelled(words[k:k + AT_ONCE], before[k:k + AT_ONCE])
-            weight = np.repeat(times[k:k + AT_ONCE].astype(float), np.diff([*starts, len(data)]))
+        x = np.ones((INPUTS, len(places[0])), np.float32)
+        if seen is None:
+            for k, (odds, slot) in enumerate(zip(self.odds, places)):
+                x[k] = odds[slot]
+            prefix, last = (known[slot] for known, slot in zip(self.known, places[4:]))
+        else:
+            set_, unset = seen.astype(np.float32), 1 - seen.astype(np.float32)
+            for k, (table, slot) in enumerate(zip(self.tables, places)):
+                both = table.view(np.int64)[slot].view(np.float32)  # the counts of 0 and 1 lie side by side
+                zeros, ones = np.maximum(both[::2] - unset, 0), np.maximum(both[1::2] - set_, 0)
+                x[k] = log_odds(zeros, ones)
+                prefix, last = (zeros + ones, None) if k == 4 else (prefix, zeros + ones) if k == 5 else (None, None)
+        gate = np.searchsorted(PREFIX_STEPS, prefix, side="right") * (len(PAIR_STEPS) + 1)
+        return x, gate + np.searchsorted(PAIR_STEPS, last, side="right")
+
+    def learn(self, spelled: Spelled, times: np.ndarray) -> None:
+        """Predict each byte as if it had been seen once less, then improve weights and the refining table."""
+        for data, contexts, weight in spelled.parts(spelled.weights(times)):
             for places, bit in steps(data, contexts):
                 x, gate = self.inputs(places, bit)
-                mixed = np.einsum("ni,ni->n", x, self.weights[gate])
+                mixed = np.einsum("in,in->n", x, self.weights.T.astype(np.float32)[:, gate])
                 p = squash(mixed)
-                cell = gate.astype(np.int64) * CELLS + self.cell(mixed)
+                cell = gate * CELLS + self.cell(mixed)
                 self.hits += np.bincount(cell, weight * bit, self.hits.size).reshape(self.hits.shape)
                 self.cases += np.bincount(cell, weight, self.cases.size).reshape(self.cases.shape)
-                order = np.argsort(gate, kind="stable")
+                order = np.argsort(gate.astype(np.uint8), kind="stable")
                 edges = np.concatenate([[0], np.cumsum(np.bincount(gate, minlength=GATES))])
-                x = x[order].astype(float)
-                curved = x * (weight * np.maximum(p * (1 - p), 1e-4))[order, None]
+                x = x[:, order]
+                curved = x * (weight * np.maximum(p * (1 - p), 1e-4))[order].astype(np.float32)
                 missed = (weight * (bit - p))[order]
                 for g in np.flatnonzero(np.diff(edges)):
                     own = slice(edges[g], edges[g + 1])
-                    self.curvature[g] += x[own].T @ curved[own]
-                    self.weights[g] += np.linalg.solve(self.curvature[g], x[own].T @ missed[own])
+                    self.curvature[g] += x[:, own] @ curved[:, own].T
+                    self.weights[g] += np.linalg.solve(self.curvature[g], x[:, own] @ missed[own])
 
     @staticmethod
     def cell(mixed: np.ndarray) -> np.ndarray:
         return np.clip((mixed + 12) * (CELLS / 24), 0, CELLS - 1).astype(np.int64)
 
-    def log10(self, words: list[bytes], before: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each word after the one before it."""
-        out = []
-        for k in range(0, len(words), AT_ONCE):
-            data, starts, contexts = spelled(words[k:k + AT_ONCE], before[k:k + AT_ONCE])
+    def log10(self, spelled: Spelled, n: int) -> np.ndarray:
+        """log10 of the probability of the bytes of each of ``n`` words."""
+        logs, weights = [np.zeros(0)], self.weights.T.astype(np.float32)
+        share = (self.hits / np.maximum(self.cases, 1), self.cases / (self.cases + 50))  # what was seen, and how far to trust it
+        for data, contexts in spelled.parts():
             total = np.zeros(len(data))
             for places, bit in steps(data, contexts):
                 x, gate = self.inputs(places, None)
-                mixed = np.einsum("ni,ni->n", x, self.weights[gate])
-                p, cell = squash(mixed), self.cell(mixed)
-                seen = self.cases[gate, cell]
-                refined = (self.hits[gate, cell] + 50 * p) / (seen + 50)
-                p = (p + refined) / 2
+                mixed = np.einsum("in,in->n", x, weights[:, gate])
+                p, cell = squash(mixed), gate * CELLS + self.cell(mixed)
+                seen, trust = (s.ravel()[cell] for s in share)
+                p += trust * (seen - p) / 2
                 total += np.log10(np.where(bit, p, 1 - p))
-            out.append(np.add.reduceat(total, starts))
-        return np.concatenate([np.zeros(0), *out])
+            logs.append(total)
+        return np.bincount(spelled.owner, np.concatenate(logs)[spelled.entry], n)

@@ -1,9 +1,9 @@
 """Log probabilities of documents under a context-mixing model of their words.
 
 A text is its words, lower-cased in A-Z and cut at ASCII white space, and one
-end token. The model (see ``context_mixing``) spells every word bit by bit, given
-the word before it, so words it has never seen get a probability too and the
-order of words counts. It learns from all documents outside the held-out
+end token. The model (see ``context_mixing``) spells every word bit by bit, its
+opening given the word before it, so words it has never seen get a probability
+too and the order of words counts. It learns from all documents outside the held-out
 seventh: each task counts hashed contexts over its running texts in tables of
 fixed size, and only these tables are added up and shared. How often a word has
 occurred in the document so far is mixed in. Next to the score stands that of a
@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import ROWS_AT_ONCE, crc_remainder, map_arrow, read_columns, saved, small_batches
-from rivulet.llm.context_mixing import TABLE_BITS, ContextMixer, count, empty_tables
+from rivulet.llm.context_mixing import ContextMixer, Spelled, count, empty_tables, openings, tails
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 # At most so many words are treated as frequent; a word that takes this part of the tokens always is.
@@ -43,6 +45,8 @@ MEMORY_SHARE = 0.1
 BUCKET_BYTES = 8 << 20
 BLOCK_DOCS = ROWS_AT_ONCE  # documents packed together
 PART = 1 << 14  # table entries in one row when tables are added up
+LEARN_BYTES = 32 << 20  # text for each task that learns
+WORDS_AT_ONCE = 500_000  # different words that a task keeps
 ADDED_FIRST = 64  # groups of tasks whose tables are added up before the rest
 DOCUMENTS, FREQUENT_WORDS = -2, -1  # in place of a bucket
 
@@ -86,7 +90,7 @@ def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int, mixer: Con
     model = docs.sparkSession.sparkContext.broadcast(mixer)
 
     def each(batches):
-        row = TaskContext.get().partitionId() << 33
+        row, scorer = TaskContext.get().partitionId() << 33, Scorer(model.value)
         for batch in (whole.slice(k, BLOCK_DOCS) for whole in batches for k in range(0, len(whole), BLOCK_DOCS)):
             numbers = defaultdict()
             numbers.default_factory = numbers.__len__
@@ -101,7 +105,7 @@ def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int, mixer: Con
                 lengths.append(len(found))
             if not lengths:
                 continue
-            scores = Running(batch.column(2).to_pylist()).scores(model.value)
+            scores = scorer.scores(batch.column(2).to_pylist())
             at, word, n = map(np.concatenate, (rows, words, times))
             lengths = np.array(lengths, np.int32)
             names = list(numbers)
@@ -163,82 +167,122 @@ def vocabulary(blocks: DataFrame) -> DataFrame:
     return training.groupBy("bucket").applyInArrow(each, "words binary, n array<long>")
 
 
-class Running:
-    """Texts as running words: the distinct (word before, word) pairs, and which of them stands at each place."""
+class Words:
+    """The different words that a task has met, by number: their texts, hashes, first bytes and how often they came."""
+
+    def __init__(self):
+        self.numbers = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.texts: list[bytes] = []
+        self.hashes, self.first, self.times = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The texts as running word numbers, and the number of words of each."""
+        found = [np.fromiter(map(self.numbers.__getitem__, tokens(text)), np.int64) for text in texts]
+        word = np.concatenate(found)
+        new = list(islice(self.numbers, len(self.texts), None))
+        self.texts += new
+        self.hashes = np.concatenate([self.hashes, np.fromiter(map(zlib.crc32, new), np.uint64, len(new))])
+        self.first = np.concatenate([self.first, np.fromiter(((w or b" ")[0] for w in new), np.int64, len(new))])
+        self.times = np.concatenate([self.times, np.zeros(len(new), np.int64)]) + np.bincount(word, minlength=len(self.texts))
+        return word, np.fromiter(map(len, found), np.int64, len(found))
+
+    def openings(self, word: np.ndarray, lengths: np.ndarray) -> tuple[Spelled, np.ndarray, np.ndarray]:
+        """The different openings of running words, which of them stands at each place, and how often each does."""
+        before = np.concatenate([[0], word[:-1] + 1])
+        before[np.cumsum(lengths) - lengths] = 0
+        different, place, times = np.unique(before * 256 + self.first[word], return_inverse=True, return_counts=True)
+        return openings(different % 256, np.concatenate([[np.uint64(0)], self.hashes])[different // 256]), place, times
+
+
+def learn_words(batches, learn: Callable[[Spelled, np.ndarray], None]) -> None:
+    """Hand all openings and tails of running texts to ``learn``, equal ones together."""
+    words = Words()
+    for batch in batches:
+        for k in range(0, len(batch), BLOCK_DOCS):
+            found, _, times = words.openings(*words.read(batch.column(0).slice(k, BLOCK_DOCS).to_pylist()))
+            learn(found, times)
+            if len(words.texts) > WORDS_AT_ONCE:
+                learn(tails(words.texts), words.times)
+                words = Words()
+    if words.texts:
+        learn(tails(words.texts), words.times)
+
 
-    def __init__(self, texts: list[str | None]):
-        numbers = defaultdict()
-        numbers.default_factory = numbers.__len__
-        found = [np.fromiter(map(numbers.__getitem__, tokens(text)), np.int64) for text in texts]
-        self.lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.word = np.concatenate(found)
-        names = list(numbers)
-        before = np.concatenate([[0], self.word[:-1] + 1])
-        before[np.cumsum(self.lengths) - self.lengths] = 0
-        pairs, self.place, self.times = np.unique(before * len(names) + self.word, return_inverse=True, return_counts=True)
-        self.words = [names[k] for k in (pairs % len(names)).tolist()]
-        self.before = np.array([0, *map(zlib.crc32, names)], np.uint64)[pairs // len(names)]
+class Scorer:
+    """Scores running texts; tails of words that it has met are kept."""
 
-    def scores(self, mixer: ContextMixer) -> np.ndarray:
+    def __init__(self, mixer: ContextMixer):
+        self.mixer, self.words, self.tails = mixer, Words(), np.zeros(0)
+
+    def scores(self, texts: list[str | None]) -> np.ndarray:
         """log10 probability of each text; words that it already had are remembered."""
-        doc = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        own = doc * (self.word.max() + 1) + self.word
+        if len(self.words.texts) > WORDS_AT_ONCE:
+            self.words, self.tails = Words(), np.zeros(0)
+        word, lengths = self.words.read(texts)
+        new = self.words.texts[len(self.tails):]
+        self.tails = np.concatenate([self.tails, self.mixer.log10(tails(new), len(new)) if new else []])
+        found, place, times = self.words.openings(word, lengths)
+        mixed = self.mixer.log10(found, len(times))[place] + self.tails[word]
+
+        doc = np.repeat(np.arange(len(lengths)), lengths)
+        own = doc * (word.max() + 1) + word
         order = np.argsort(own, kind="stable")
         first = np.flatnonzero(np.diff(own[order], prepend=-1))
         seen = np.empty(len(own))
         seen[order] = np.arange(len(own)) - np.repeat(first, np.diff([*first, len(own)]))
-        mixed = mixer.log10(self.words, self.before)[self.place]
-        again = np.log10((1 - MEMORY_SHARE) * 10.0 ** np.maximum(mixed, -300) + MEMORY_SHARE * seen / self.lengths[doc])
-        return np.bincount(doc, np.where(seen > 0, again, np.log10(1 - MEMORY_SHARE) + mixed), len(self.lengths))
-
-
-def running(batches):
-    for batch in batches:
-        for k in range(0, len(batch), BLOCK_DOCS):
-            yield Running(batch.column(0).slice(k, BLOCK_DOCS).to_pylist())
+        so_far = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        again = MEMORY_SHARE * seen / np.maximum(so_far, 1) + np.where(so_far, 1 - MEMORY_SHARE, 1) * 10.0 ** np.maximum(mixed, -300)
+        return np.bincount(doc, np.where(seen > 0, np.log10(again), np.where(so_far, np.log10(1 - MEMORY_SHARE), 0) + mixed), len(lengths))
 
 
-def fit_tables(texts: DataFrame) -> list[np.ndarray]:
-    """The predictors' tables over all training texts: one set per task, added up part by part in two steps."""
+def fit_tables(texts: DataFrame, tasks: int) -> list[np.ndarray]:
+    """The predictors' tables over all training texts: one set per task, added up part by part."""
 
     def each(batches):
         tables, group = empty_tables(), TaskContext.get().partitionId() % ADDED_FIRST
-        for part in running(batches):
-            count(tables, part.words, part.before, part.times)
-        whole = np.concatenate(tables).astype(np.float32)
+        learn_words(batches, lambda found, times: count(tables, found, times))
+        whole = np.concatenate(tables)
         del tables
         for k in range(0, len(whole), PART):
-            if whole[k:k + PART].any():
+            counts = whole[k:k + PART]
+            if counts.any():  # most counts are small
+                counts = counts.astype(np.uint16 if counts.max() < 1 << 16 else np.float32)
                 yield pa.RecordBatch.from_pydict({"part": pa.array([k // PART], pa.int32()), "tasks": pa.array([group], pa.int32()),
-                                                  "counts": pa.array([whole[k:k + PART].tobytes()], pa.binary())})
+                                                  "counts": pa.array([counts.tobytes()], pa.binary())})
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(PART)
         for counts in table.column("counts"):
-            values = np.frombuffer(counts.as_py(), np.float32)
-            total[:len(values)] += values
+            total += unpacked(counts.as_py())
         return table.slice(0, 1).select(["part", "tasks"]).append_column("counts", pa.array([total.astype(np.float32).tobytes()], pa.binary()))
 
     schema = "part int, tasks int, counts binary"
-    added = map_arrow(texts, each, schema).groupBy("part", "tasks").applyInArrow(add, schema).groupBy("part").applyInArrow(add, schema)
+    added = map_arrow(texts, each, schema)
+    if tasks > ADDED_FIRST:
+        added = added.groupBy("part", "tasks").applyInArrow(add, schema)
     tables = empty_tables()
-    whole = np.zeros(-(-sum(map(len, tables)) // PART) * PART)
+    whole = np.zeros(sum(map(len, tables)))
     with small_batches(texts.sparkSession):
-        parts = added.collect()
+        parts = added.groupBy("part").applyInArrow(add, schema).collect()
     for r in parts:
-        whole[r.part * PART:(r.part + 1) * PART] = np.frombuffer(r.counts, np.float32)
-    return [t.astype(np.float32) for t in np.split(whole[:sum(map(len, tables))], np.cumsum([2 << bits for bits in TABLE_BITS])[:-1])]
+        whole[r.part * PART:(r.part + 1) * PART] = unpacked(r.counts)
+    return [t.astype(np.float32) for t in np.split(whole, np.cumsum([len(t) for t in tables])[:-1])]
+
+
+def unpacked(counts: bytes) -> np.ndarray:
+    """A part of the tables, stored with two or four bytes for each count."""
+    return np.frombuffer(counts, np.uint16 if len(counts) == 2 * PART else np.float32)
 
 
-def fit_mixer(texts: DataFrame) -> ContextMixer:
+def fit_mixer(texts: DataFrame, tasks: int) -> ContextMixer:
     """The model: tables first, then weights and refinements, learnt by every task from its texts and added up."""
-    tables = fit_tables(texts)
+    tables = fit_tables(texts, tasks)
     shared = texts.sparkSession.sparkContext.broadcast(tables)
 
     def each(batches):
         mixer = ContextMixer(shared.value)
-        for part in running(batches):
-            mixer.learn(part.words, part.before, part.times)
+        learn_words(batches, mixer.learn)
         yield pa.RecordBatch.from_arrays([pa.array(range(mixer.STATE), pa.int32()), pa.array(mixer.state())], names=["k", "value"])
 
     state = np.zeros(ContextMixer.STATE)
@@ -259,8 +303,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
     frequent = frequent_words(docs)
-    # every task that learns holds a set of tables and hands it over, so there are only as many as run at once, twice over
-    mixer = fit_mixer(docs.where(~is_held_out()).select("text").coalesce(2 * sc.defaultParallelism))
+    tasks = 1 + size // LEARN_BYTES  # each hands over a set of tables
+    mixer = fit_mixer(docs.where(~is_held_out()).select("text").coalesce(tasks), tasks)
     blocks = saved(word_blocks(docs, frequent, buckets, mixer), "word-blocks")
 
     training = blocks.where("NOT held_out")
