@@ -54,7 +54,7 @@ class Spelled(NamedTuple):
 
 
 def squash(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -20, 20)))
+    return 1 / (1 + np.exp(-np.clip(x.astype(float), -20, 20)))
 
 
 def openings(first: np.ndarray, before: np.ndarray) -> Spelled:

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -46,7 +46,8 @@ BUCKET_BYTES = 8 << 20
 BLOCK_DOCS = ROWS_AT_ONCE  # documents packed together
 PART = 1 << 14  # table entries in one row when tables are added up
 LEARN_BYTES = 32 << 20  # text for each task that learns
-WORDS_AT_ONCE = 500_000  # different words that a task keeps
+WORDS_AT_ONCE = 400_000  # different words that a task keeps
+TAILS_AT_ONCE = 40_000
 ADDED_FIRST = 64  # groups of tasks whose tables are added up before the rest
 DOCUMENTS, FREQUENT_WORDS = -2, -1  # in place of a bucket
 
@@ -187,6 +188,13 @@ class Words:
         self.times = np.concatenate([self.times, np.zeros(len(new), np.int64)]) + np.bincount(word, minlength=len(self.texts))
         return word, np.fromiter(map(len, found), np.int64, len(found))
 
+    def tails(self, start: int = 0) -> Iterator[tuple[np.ndarray, Spelled]]:
+        """(word numbers, their tails) of the words from ``start`` on, some at once; words that begin alike are together."""
+        order = np.array(sorted(range(start, len(self.texts)), key=lambda k: (self.texts[k][2::-1], self.texts[k])), np.int64)
+        for k in range(0, len(order), TAILS_AT_ONCE):
+            part = order[k:k + TAILS_AT_ONCE]
+            yield part, tails([self.texts[w] for w in part.tolist()])
+
     def openings(self, word: np.ndarray, lengths: np.ndarray) -> tuple[Spelled, np.ndarray, np.ndarray]:
         """The different openings of running words, which of them stands at each place, and how often each does."""
         before = np.concatenate([[0], word[:-1] + 1])
@@ -203,10 +211,11 @@ def learn_words(batches, learn: Callable[[Spelled, np.ndarray], None]) -> None:
             found, _, times = words.openings(*words.read(batch.column(0).slice(k, BLOCK_DOCS).to_pylist()))
             learn(found, times)
             if len(words.texts) > WORDS_AT_ONCE:
-                learn(tails(words.texts), words.times)
+                for part, found in words.tails():
+                    learn(found, words.times[part])
                 words = Words()
-    if words.texts:
-        learn(tails(words.texts), words.times)
+    for part, found in words.tails():
+        learn(found, words.times[part])
 
 
 class Scorer:
@@ -220,8 +229,10 @@ class Scorer:
         if len(self.words.texts) > WORDS_AT_ONCE:
             self.words, self.tails = Words(), np.zeros(0)
         word, lengths = self.words.read(texts)
-        new = self.words.texts[len(self.tails):]
-        self.tails = np.concatenate([self.tails, self.mixer.log10(tails(new), len(new)) if new else []])
+        known = len(self.tails)
+        self.tails = np.concatenate([self.tails, np.zeros(len(self.words.texts) - known)])
+        for part, found in self.words.tails(known):
+            self.tails[part] = self.mixer.log10(found, len(part))
         found, place, times = self.words.openings(word, lengths)
         mixed = self.mixer.log10(found, len(times))[place] + self.tails[word]
 
@@ -242,7 +253,7 @@ def fit_tables(texts: DataFrame, tasks: int) -> list[np.ndarray]:
     def each(batches):
         tables, group = empty_tables(), TaskContext.get().partitionId() % ADDED_FIRST
         learn_words(batches, lambda found, times: count(tables, found, times))
-        whole = np.concatenate(tables)
+        whole = np.concatenate([t.astype(np.float32) for t in tables])
         del tables
         for k in range(0, len(whole), PART):
             counts = whole[k:k + PART]
