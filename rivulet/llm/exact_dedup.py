@@ -31,16 +31,27 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "), 256))
 
 
+def stored_buckets(spark: SparkSession, path: str) -> int | None:
+    """The number of buckets of the index in ``path``, which its folder is named after; None without an index."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return next((int(n.removeprefix("buckets-")) for n in names if n.startswith("buckets-")), None)
+
+
 class DigestIndex:
-    """A table of known digests in ``path``; reopening the same path continues it."""
+    """A table of known digests in ``path``; reopening the same path continues it.
+
+    ``buckets`` counts for a new index only, since all its files must agree.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int):
         self.spark = spark
-        self.buckets = buckets
+        self.buckets = buckets = stored_buckets(spark, path) or buckets
         self.name = f"digest_index_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{path}/buckets-{buckets}'"
         )
 
     def rows(self) -> DataFrame:

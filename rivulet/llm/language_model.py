@@ -46,8 +46,8 @@ BUCKET_BYTES = 8 << 20
 BLOCK_DOCS = ROWS_AT_ONCE  # documents packed together
 PART = 1 << 14  # table entries in one row when tables are added up
 LEARN_BYTES = 32 << 20  # text for each task that learns
-WORDS_AT_ONCE = 400_000  # different words that a task keeps
-TAILS_AT_ONCE = 40_000
+WORDS_AT_ONCE = 150_000  # different words that a task keeps
+TAILS_AT_ONCE = 30_000
 ADDED_FIRST = 64  # groups of tasks whose tables are added up before the rest
 DOCUMENTS, FREQUENT_WORDS = -2, -1  # in place of a bucket
 
