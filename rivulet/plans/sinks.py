@@ -15,6 +15,8 @@ from rivulet.operators.text import distinct_rows, word_count
 from rivulet.session import new_run_dir
 from rivulet.sinks import files, keyed, orc_table
 from rivulet.sinks.jdbc import JdbcTarget, derby_target, read_table as jdbc_read, seg_append, seg_counts
+from rivulet.sinks.rolling import write_rolling
+from rivulet.sinks.table_copy import copy_seg, read_copy
 from rivulet.sources.tables import read_table
 
 ROLL_LIMIT_TEST_BYTES = 1024
@@ -44,6 +46,16 @@ def run_jdbc_query(spark: SparkSession, base: str) -> DataFrame:
     return seg_counts(spark, target)
 
 
+def run_seg_table_copy(spark: SparkSession, base: str) -> DataFrame:
+    """The SQL table of word tuples as a file table; its copy is broken off once and started again."""
+    run = new_run_dir(spark, "seg-copy")
+    target = derby_target(run)
+    seg_append(word_tuples(spark, base), target, batch_id=0)
+    copy_seg(spark, target, f"{run}/copy", pieces=12, at_once=4, stop_after=4)
+    copy_seg(spark, target, f"{run}/copy", at_once=4)
+    return read_copy(spark, f"{run}/copy")
+
+
 def export_counts(counts: DataFrame, path: str) -> DataFrame:
     """Write (word, cnt) as CSV records under ``path`` and read them back."""
     files.write_records(files.records(counts, ["word", "cnt"], "csv"), path)
@@ -72,7 +84,7 @@ def run_delimited_sink(spark: SparkSession, base: str) -> DataFrame:
 def run_rolling_files(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "rolling")
     counts = word_count(word_tuples(spark, base))
-    return files.write_rolling(files.records(counts, ["word", "cnt"], "csv"), f"{run}/files", ROLL_LIMIT_TEST_BYTES)
+    return write_rolling(files.records(counts, ["word", "cnt"], "csv"), f"{run}/files", ROLL_LIMIT_TEST_BYTES)
 
 
 def keyed_with_stored(spark: SparkSession, base: str) -> str:

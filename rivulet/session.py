@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,6 +33,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/rivulet/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder (a local path or a URI such as s3://...) and the folder's path in it."""
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Give CPU-heavy row work at least one partition per core.
 

@@ -3,11 +3,12 @@
 import collections
 import uuid
 
-from pyspark.sql import functions as F
+import pytest
 
 from rivulet.operators.records import wide_column_cells
-from rivulet.sinks import files, keyed, orc_table
+from rivulet.sinks import files, keyed, orc_table, table_copy
 from rivulet.sinks.jdbc import derby_target, read_table, seg_append, seg_counts
+from rivulet.sinks.rolling import write_rolling
 
 
 def tuples(spark):
@@ -24,6 +25,30 @@ def test_seg_append_is_replay_safe_and_count_is_exact(spark, tmp_path):
     assert counts == {("a", 2), ("a ", 1), (None, 0), ("", 1), (" ", 1), ("x,y", 1)}
 
 
+@pytest.mark.parametrize("pieces", [1, 7])
+def test_table_copy_resumes_without_loss_or_repeats(spark, tmp_path, monkeypatch, pieces):
+    monkeypatch.setattr(table_copy, "EQUAL_ROWS", 10)
+    words = ["a", "a ", "A", None, "", " ", "it's", "é", "e\u0301", "日本", "x,y\n"]
+    rows = [(k, words[k % 11] if k % 3 else "hot", None if k % 5 == 0 else k % 4) for k in range(300)]
+    target, path = derby_target(str(tmp_path)), str(tmp_path / "copy")
+    seg_append(spark.createDataFrame(rows, "seq long, word string, count int"), target, 0)
+    assert table_copy.read_copy(spark, path).count() == 0
+    first = table_copy.copy_seg(spark, target, path, pieces, at_once=2, stop_after=2)
+    landed = table_copy.read_copy(spark, path).count()
+    assert (0 < landed < 300) if pieces > 2 else landed == 300
+    assert first + table_copy.copy_seg(spark, target, path, at_once=2) == len(table_copy.Ledger(path).get("ranges"))
+    assert table_copy.copy_seg(spark, target, path) == 0
+    got = collections.Counter(map(tuple, table_copy.read_copy(spark, path).collect()))
+    assert got == collections.Counter(r[1:] for r in rows)
+
+
+def test_copy_of_an_empty_table(spark, tmp_path):
+    target = derby_target(str(tmp_path))
+    seg_append(tuples(spark).limit(0), target, 0)
+    table_copy.copy_seg(spark, target, str(tmp_path / "copy"))
+    assert table_copy.read_copy(spark, str(tmp_path / "copy")).collect() == []
+
+
 def test_keyed_last_write_wins_and_replay(spark, tmp_path):
     table = str(tmp_path / "kv")
     stored = spark.createDataFrame(
@@ -82,10 +107,27 @@ def test_person_table_shows_whole_commits(spark, tmp_path):
 
 
 def test_rolling_files_laws(spark, tmp_path):
-    words = spark.createDataFrame([(f"w{i:04d}" * (1 + i % 7), i) for i in range(400)], "word string, cnt long")
-    stats = files.write_rolling(files.records(words, ["word", "cnt"], "csv"), str(tmp_path / "roll"), 256).collect()
-    assert sum(r.lines for r in stats) == 400
-    assert all(r.bytes - r.last_bytes < 256 for r in stats)
-    assert len(stats) > 1
-    back = files.read_csv(spark, str(tmp_path / "roll"), "word string, cnt long").drop("writer", "roll")
-    assert back.select("cnt").distinct().count() == 400 and back.where(F.col("word").isNull()).count() == 0
+    words = spark.createDataFrame([(f"w{i:04d}é\n" * (1 + i % 7), i) for i in range(400)], "word string, cnt long")
+    recs = files.records(words, ["word", "cnt"], "csv").repartition(3)
+    path = tmp_path / "roll"
+    for limit, of in ((256, recs), (1, recs), (1 << 20, recs.limit(0))):
+        before = set(path.glob("*"))
+        stats = {r.file: r for r in write_rolling(of, str(path), limit).collect()}
+        new = {str(f): f.read_bytes() for f in set(path.glob("*")) - before}
+        assert stats.keys() == new.keys()  # and no hidden folder is left
+        assert all(len(data) == stats[f].bytes and data.endswith(b"\n") for f, data in new.items())
+        assert all(r.bytes - r.last_bytes < limit for r in stats.values())
+        want = sorted(r.record for r in of.collect())
+        assert sum(r.lines for r in stats.values()) == len(want)
+        assert sum(r.bytes for r in stats.values()) == sum(len(w.encode()) + 1 for w in want)
+        if limit == 1:  # one record in each file
+            assert sorted(data.decode()[:-1] for data in new.values()) == want
+    back = files.read_csv(spark, str(path), "word string, cnt long")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, words.union(words).collect()))
+
+
+def test_failed_write_leaves_no_file(spark, tmp_path):
+    recs = spark.range(0, 1000, 1, 4).selectExpr("IF(id = 990, raise_error('made up'), string(id)) AS record")
+    with pytest.raises(Exception, match="made up"):
+        write_rolling(recs, str(tmp_path / "roll"), 100).collect()
+    assert not [p for p in (tmp_path / "roll").rglob("*")]
