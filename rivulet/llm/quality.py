@@ -70,10 +70,12 @@ def text_features(docs: DataFrame) -> DataFrame:
 def fit_quality(featured: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> gam.AdditiveModel:
     """Fit to at most ``fit_rows`` labelled documents that aren't held out."""
     known = labels.where("quality IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    rows = (
-        featured.where(crc_remainder(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD).join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("x", "quality").collect()
-    )
+    usable = featured.where(crc_remainder(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD).join(known, "doc_id")
+    # Hashes are spread evenly, so those below this bound hold the smallest ones and hardly more.
+    share = (fit_rows + 10 * fit_rows ** 0.5) / max(usable.count(), 1)
+    if share < 1:
+        usable = usable.where(F.xxhash64("doc_id") < int(share * 2 ** 64) - 2 ** 63)
+    rows = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("x", "quality").collect()
     x = np.array([r.x for r in rows], float).reshape(len(rows), len(FEATURES))
     return gam.fit(x, np.array([r.quality for r in rows], float))
 
