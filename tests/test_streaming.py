@@ -9,7 +9,7 @@ from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming.common import file_stream, read_batches, run_available
 from rivulet.streaming.counters import CountWindows, EventTimeTicks
 from rivulet.streaming.ingest import MESSAGE_KEY, EachOnce
-from rivulet.streaming.windows import WindowOutputs, closed_window_counts, read_output
+from rivulet.streaming.windows import WindowOutputs, closed_window_counts, partial_counts, read_output
 
 ROWS = [(1, "aa"), (2, "aa"), (3, "bb"), (4, "cc"), (10, "bb"), (11, "bb"), (25, "dd"), (55, "cc"), (56, "cc")]
 
@@ -52,6 +52,23 @@ def test_window_stream_counts_rankings_and_restart(spark, tmp_path):
     assert at80 == [("bb", 15), ("cc", 11), ("aa", 10)]
 
 
+def test_frequent_words_are_counted_before_they_meet(spark):
+    # second k % 40, arriving up to 99 s later; every second row is the word "hot"
+    rows = [("hot" if k % 2 else f"w{k % 7}", k % 40 * 10**6, (k % 40 + k % 100) * 10**6, ts(k)) for k in range(4000)]
+    df = spark.createDataFrame(rows, "word string, t_us long, a_us long, arrived_at timestamp").repartition(4)
+    got = partial_counts(df, 50, 10, 60)
+    assert got.schema["arrived_at"] == df.schema["arrived_at"]
+    parts = got.collect()
+    assert 4 <= sum(r.word == "hot" for r in parts) <= 4 * 8  # windows end at 10, 20, ... 80 s
+    want = collections.Counter(
+        (word, end * 10**6) for word, t, a, _ in rows for end in range(10, 100, 10)
+        if end * 10**6 - 50 * 10**6 <= t < end * 10**6 and a < (end + 60) * 10**6)
+    sums = collections.Counter()
+    for r in parts:
+        sums[r.word, r.end_us] += r.cnt
+    assert sums == want
+
+
 def test_late_rows_are_left_out(spark, tmp_path):
     schema = SCHEMAS["word_events"]
     src, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
