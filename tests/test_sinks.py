@@ -65,6 +65,17 @@ def test_keyed_last_write_wins_and_replay(spark, tmp_path):
     assert len(current) == 1 + 2 * 5  # z plus two cells for each of five words
 
 
+def test_unreadable_keyed_table_is_an_error(spark, tmp_path):
+    assert keyed.read_current(spark, str(tmp_path / "none")).collect() == []
+    (tmp_path / "kv" / "batch=0").mkdir(parents=True)
+    (tmp_path / "kv" / "batch=0" / "part.parquet").write_text("damaged for this test")
+    with pytest.raises(Exception):
+        keyed.read_current(spark, str(tmp_path / "kv")).collect()
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(Exception):
+        keyed.read_current(spark, str(tmp_path / "empty"))
+
+
 def test_orc_table_replay_and_partitions(spark, tmp_path):
     name = "demo_" + uuid.uuid4().hex[:8]
     orc_table.create_table(spark, name, str(tmp_path / "demo"), 3)
