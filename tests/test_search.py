@@ -6,8 +6,9 @@ import math
 import re
 import time
 
+import pyarrow as pa
 from brute import paragraphs, segment
-from rivulet.operators.search import new_words, page_keywords, page_search, page_terms
+from rivulet.operators.search import best_in_block, new_words, page_keywords, page_search, page_terms
 from rivulet.operators.text import paragraph_extract, segment_words
 from rivulet.sources.live import live_page_fetch
 from rivulet.sources.topic import from_kafka, once_per_offset
@@ -46,6 +47,14 @@ def test_search(spark):
         want |= {(r, k, p, -m, -h) for k, (m, h, p) in enumerate(found, start=1)}
     asked = spark.createDataFrame([(r, w) for r, words in requests.items() for w in [*words, *words]], "request_id long, word string")
     assert set(map(tuple, page_search(asked, terms(spark)).collect())) == want
+    assert set(map(tuple, page_search(asked, terms(spark), block_terms=1, block_queries=1).collect())) == want
+
+
+def test_a_block_gives_only_its_best_pages():
+    queries = pa.table({"query": [1, 2], "words": [["a", "b"], ["zz"]]})
+    rows = [(p, "a", 1) for p in range(50)] + [(7, "b", 1), (9, "b", 4)]
+    terms = pa.table({name: list(column) for name, column in zip(("page_id", "word", "hits"), zip(*rows))})
+    assert [tuple(r.values()) for r in best_in_block(3)(queries, terms).to_pylist()] == [(1, 9, 2, 5), (1, 7, 2, 2), (1, 0, 1, 1)]
 
 
 def test_new_words(spark):
