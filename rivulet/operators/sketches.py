@@ -1,12 +1,13 @@
 """Approximate window rankings with bounded memory per window.
 
 ``approx_window_top_n`` keeps a Misra-Gries summary of at most k = ceil(1/eps)
-counters per window. Each task summarises the rows it reads; summaries are
-merged per window by adding counters and, when more than k remain,
-subtracting the (k+1)-th largest value and dropping non-positive counters.
-Summaries merged this way stay within eps * N below the exact count of every
-word, N being the window's rows. A window's memory is k counters per task,
-however many rows or distinct words it holds.
+counters per window. Each task summarises the rows it reads some hundred
+thousand at a time, so its time and memory don't grow with the windows that it
+has seen. Summaries are merged per window by adding counters and, when more than
+k remain, subtracting the (k+1)-th largest value and dropping non-positive
+counters. Summaries merged this way stay within eps * N below the exact count
+of every word, N being the window's rows. A summary has k counters per window,
+however many rows or distinct words the window holds.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from rivulet.operators.windows import from_micros
 from rivulet.session import ship_package
 
 
+CHUNK_ROWS = 500_000  # rows of a task that one set of summaries covers
+
+
 def _summarise(k: int, slide_us: int, windows_per_row: int, n: int):
-    """Per-task summaries: exact counts per batch folded into at most k counters per window."""
+    """Summaries of every ``CHUNK_ROWS`` rows of a task: exact counts folded into at most k counters per window."""
 
     def reduce(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.groupby(["e", "word"], sort=False, as_index=False)["c"].sum()
         sizes = frame.groupby("e")["c"].transform("size")
         big = frame[sizes > k]
         if big.empty:
@@ -36,13 +39,23 @@ def _summarise(k: int, slide_us: int, windows_per_row: int, n: int):
         big = big.assign(c=(big["c"] - big["e"].map(cut)).clip(lower=0))
         return pd.concat([frame[sizes <= k], big[(big["c"] > 0) | (big["r"] <= n)].drop(columns="r")])
 
+    def summary(held: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(held)
+        first = (rows["t_us"] // slide_us + 1) * slide_us
+        counts = pd.DataFrame({"e": first, "word": rows["word"]}).groupby(["e", "word"], sort=False).size().reset_index(name="c")
+        copies = pd.concat([counts.assign(e=counts["e"] + j * slide_us) for j in range(windows_per_row)])
+        return reduce(copies.groupby(["e", "word"], sort=False, as_index=False)["c"].sum())
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({"e": pd.Series(dtype="int64"), "word": pd.Series(dtype=object), "c": pd.Series(dtype="int64")})
+        held, size = [], 0
         for pdf in batches:
-            first = (pdf["t_us"] // slide_us + 1) * slide_us
-            parts = [pd.DataFrame({"e": first + j * slide_us, "word": pdf["word"], "c": 1}) for j in range(windows_per_row)]
-            summary = reduce(pd.concat([summary, *parts]))
-        yield summary
+            held.append(pdf)
+            size += len(pdf)
+            if size >= CHUNK_ROWS:
+                yield summary(held)
+                held, size = [], 0
+        if held:
+            yield summary(held)
 
     return run
 

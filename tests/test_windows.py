@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +155,12 @@ def test_window_apply_sees_current_new_and_expired_rows(events):
     want = {int(r.window_end.timestamp()): (r.size, r.new_rows, r.expired_rows) for r in window_sizes(events, 50, 10).collect()}
     assert {e: v[:3] for e, v in got.items()} == want
     assert got[20][3] == "bb" and got[110][0] == 0
+
+
+def test_approx_summaries_cover_a_bounded_number_of_rows(monkeypatch):
+    from rivulet.operators import sketches
+
+    monkeypatch.setattr(sketches, "CHUNK_ROWS", 2)
+    batches = iter([pd.DataFrame({"t_us": [k * 10_000_000], "word": ["a"]}) for k in range(5)])
+    summaries = sketches._summarise(10, 10_000_000, 5, 3)(batches)
+    assert next(summaries)["c"].sum() == 10 and len(list(batches)) == 3
