@@ -1,10 +1,10 @@
 """Time windows, count windows and window change sets over the word stream.
 
 Windows are ``[start, start + length)`` with starts at multiples of ``slide``
-seconds since the epoch in UTC. Aggregations count per window with Spark's
-``window`` expression, which expands each row into its length / slide windows
-and combines partial counts map-side before the shuffle, so a hot word costs
-one partial row per task rather than one shuffled row per event.
+seconds since the epoch in UTC. Counts per window first count the rows between
+two window bounds, map-side before the shuffle, so a hot word costs one partial
+row per task rather than one shuffled row per event. Only these counts are then
+copied into the length / slide windows that hold them.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from rivulet.operators.ordinal import with_ordinal
 
 
+ROWS_PER_TASK = 250_000  # rows of a table for each task that copies them into windows
+SPAN_WINDOWS = 1000  # window ends of a word that one task adds up
+
+
 def _interval(seconds: int) -> str:
     return f"{int(seconds)} seconds"
 
@@ -47,22 +51,55 @@ def sliding_time_window(events: DataFrame, length_s: int = 50, slide_s: int = 10
     )
 
 
-def window_word_count(events: DataFrame, length_s: int = 50, slide_s: int = 10) -> DataFrame:
-    """(window_start, window_end, word, cnt) for every window and word with a row."""
-    # Windows start and end between these units, so units are counted first and only counts are copied.
-    unit = F.window("ts", _interval(gcd(int(length_s), int(slide_s))))
-    counts = events.groupBy(unit.alias("u"), "word").agg(F.count(F.lit(1)).alias("n"))
-    w = F.window(F.col("u.start"), _interval(length_s), _interval(slide_s))
+def tasks_for(table: DataFrame) -> int:
+    """Tasks that share ``table`` with at most ``ROWS_PER_TASK`` rows each; Parquet files know their row counts."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // ROWS_PER_TASK))
+
+
+def unit_start(length_s: int, slide_s: int) -> Column:
+    """Start of a row's unit in microseconds; windows start and end between units."""
+    unit_us = gcd(int(length_s), int(slide_s)) * 1_000_000
+    return F.floor(micros(F.col("ts")) / unit_us) * unit_us
+
+
+def per_window(counts: DataFrame, length_s: int, slide_s: int, tasks: int | None) -> DataFrame:
+    """Each row of ``counts`` (u, word, ...) once for every window that holds the unit ``u``, with the window's ``end``.
+
+    With ``tasks``, rows are dealt out by word and ``span``, a stretch of window ends,
+    before they are copied. Grouping by span, end and word then needs no further
+    shuffle, and a task holds only its share of the copies.
+    """
+    length_us, slide_us = int(length_s) * 1_000_000, int(slide_s) * 1_000_000
+    last = F.floor(F.col("u") / slide_us) * slide_us + length_us
+    first = (F.floor((F.col("u") - length_us) / slide_us) + 1) * slide_us + length_us
+    ends = F.when(first <= last, F.sequence(first, last, F.lit(slide_us)))
+    if tasks is None:
+        return counts.select("*", F.lit(0).alias("span"), F.explode(ends).alias("end"))
+    span = lambda end: F.floor(end / (SPAN_WINDOWS * slide_us))
+    spans = F.when(first <= last, F.sequence(span(first), span(last)))
+    dealt = counts.select("*", F.explode(spans).alias("span")).repartition(tasks, "word", "span")
+    return dealt.select("*", F.explode(ends).alias("end")).where(span(F.col("end")) == F.col("span"))
+
+
+def window_word_count(events: DataFrame, length_s: int = 50, slide_s: int = 10, tasks: int | None = None) -> DataFrame:
+    """(window_start, window_end, word, cnt) for every window and word with a row.
+
+    ``tasks`` is the number of tasks that add up the windows, ``tasks_for`` the
+    table for instance; without it Spark chooses one.
+    """
+    # Units are counted first, so only counts are copied.
+    counts = events.groupBy(unit_start(length_s, slide_s).alias("u"), "word").agg(F.count(F.lit(1)).alias("n"))
     return (
-        counts.groupBy(w.alias("w"), "word")
+        per_window(counts, length_s, slide_s, tasks).groupBy("span", "end", "word")
         .agg(F.sum("n").alias("cnt"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "cnt")
+        .select(from_micros(F.col("end") - int(length_s) * 1_000_000).alias("window_start"),
+                from_micros(F.col("end")).alias("window_end"), "word", "cnt")
     )
 
 
-def tumbling_time_window(events: DataFrame, length_s: int = 50) -> DataFrame:
+def tumbling_time_window(events: DataFrame, length_s: int = 50, tasks: int | None = None) -> DataFrame:
     """Word counts in non-overlapping windows: slide equal to length."""
-    return window_word_count(events, length_s, length_s)
+    return window_word_count(events, length_s, length_s, tasks)
 
 
 def cumulative_window_count(counts: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from rivulet.operators.windows import (
     per_event_window,
     sliding_count_window,
     sliding_time_window,
+    tasks_for,
     tumbling_time_window,
     window_changes,
     window_sizes,
@@ -42,9 +43,14 @@ def events(spark: SparkSession, base: str, need_word: bool = True) -> DataFrame:
     return kept_events(read_table(spark, base, "word_events"), need_word)
 
 
-def window_top3_job(ev: DataFrame, length_s: int = LENGTH_S, slide_s: int = SLIDE_S, n: int = TOP_N) -> DataFrame:
+def event_tasks(spark: SparkSession, base: str) -> int:
+    return tasks_for(read_table(spark, base, "word_events"))
+
+
+def window_top3_job(ev: DataFrame, length_s: int = LENGTH_S, slide_s: int = SLIDE_S, n: int = TOP_N,
+                    tasks: int | None = None) -> DataFrame:
     """(window_end, kind, report): per-window and cumulative top-n reports per firing."""
-    counts = window_word_count(ev, length_s, slide_s)
+    counts = window_word_count(ev, length_s, slide_s, tasks)
     per_window = top_n_report(window_top_n(counts, n), "window").select(
         "window_end", F.lit("window").alias("kind"), "report"
     )
@@ -56,7 +62,7 @@ def window_top3_job(ev: DataFrame, length_s: int = LENGTH_S, slide_s: int = SLID
 
 
 def run_window_top3_job(spark: SparkSession, base: str) -> DataFrame:
-    return window_top3_job(events(spark, base))
+    return window_top3_job(events(spark, base), tasks=event_tasks(spark, base))
 
 
 def run_sliding_time_window(spark: SparkSession, base: str) -> DataFrame:
@@ -64,11 +70,11 @@ def run_sliding_time_window(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_tumbling_time_window(spark: SparkSession, base: str) -> DataFrame:
-    return tumbling_time_window(events(spark, base), LENGTH_S)
+    return tumbling_time_window(events(spark, base), LENGTH_S, event_tasks(spark, base))
 
 
 def run_window_word_count(spark: SparkSession, base: str) -> DataFrame:
-    return window_word_count(events(spark, base), LENGTH_S, SLIDE_S)
+    return window_word_count(events(spark, base), LENGTH_S, SLIDE_S, event_tasks(spark, base))
 
 
 def run_cumulative_window_count(spark: SparkSession, base: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Time and count windows, rankings and change sets on the small word stream of the examples."""
 
+import collections
 import datetime as dt
 
 import pandas as pd
@@ -47,6 +48,16 @@ def test_window_counts(events):
     assert {r.word: r.cnt for r in counts.collect()} == {"bb": 3, "aa": 2, "cc": 1}
 
 
+def test_window_copies_stay_in_their_task(events):
+    for length, slide in ((50, 10), (50, 50), (15, 10), (10, 30)):
+        dealt = window_word_count(events, length, slide, tasks=37)
+        assert dealt.rdd.getNumPartitions() == 37
+        want = collections.Counter((end, w) for s, w in ROWS for end in range(s - s % slide - 100 * slide + length, s + length + 1, slide)
+                                   if end - length <= s < end)
+        for counts in (dealt, window_word_count(events, length, slide)):
+            assert {(r.window_end.timestamp(), r.word): r.cnt for r in counts.collect()} == want
+
+
 def test_every_event_in_length_over_slide_windows(events):
     per_event = sliding_time_window(events, 50, 10).groupBy("event_id").count()
     assert {r["count"] for r in per_event.collect()} == {5}
