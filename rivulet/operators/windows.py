@@ -113,20 +113,28 @@ def cumulative_window_count(counts: DataFrame) -> DataFrame:
 
 
 def late_event_report(
-    events: DataFrame, length_s: int = 50, slide_s: int = 10, delay_s: int = 60
+    events: DataFrame, length_s: int = 50, slide_s: int = 10, delay_s: int = 60, tasks: int | None = None
 ) -> DataFrame:
     """(window_start, window_end, word, late, cnt): rows that arrived at or after the window closed.
 
     A window closes at arrival time end + delay. ``cnt`` is the full batch count.
+    ``tasks`` is as for ``window_word_count``.
     """
-    w = F.window("ts", _interval(length_s), _interval(slide_s))
-    rows = events.select(w.alias("w"), "word", "arrived_at")
-    late = F.col("arrived_at") >= F.col("w.end") + F.expr(f"INTERVAL {int(delay_s)} SECONDS")
+    length_us, slide_us = int(length_s) * 1_000_000, int(slide_s) * 1_000_000
+    # The last window end that had closed on arrival. Only ends of windows with the row matter, so others are drawn in.
+    closed = F.floor((micros(F.col("arrived_at")) - int(delay_s) * 1_000_000 - length_us) / slide_us) * slide_us + length_us
+    closed = F.greatest(F.col("u"), F.when(closed.isNotNull(), F.least(closed, F.col("u") + length_us)))
+    counts = (
+        events.select(unit_start(length_s, slide_s).alias("u"), "word", "arrived_at")
+        .groupBy("u", "word", closed.alias("closed")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    late = F.when(F.col("end") <= F.col("closed"), F.col("n")).otherwise(0)
     return (
-        rows.groupBy("w", "word")
-        .agg(F.count_if(late).alias("late"), F.count(F.lit(1)).alias("cnt"))
+        per_window(counts, length_s, slide_s, tasks).groupBy("span", "end", "word")
+        .agg(F.sum(late).alias("late"), F.sum("n").alias("cnt"))
         .where(F.col("late") > 0)
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "late", "cnt")
+        .select(from_micros(F.col("end") - length_us).alias("window_start"), from_micros(F.col("end")).alias("window_end"),
+                "word", "late", "cnt")
     )
 
 

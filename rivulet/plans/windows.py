@@ -98,7 +98,7 @@ def run_approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_late_event_report(spark: SparkSession, base: str) -> DataFrame:
-    return late_event_report(events(spark, base), LENGTH_S, SLIDE_S, DELAY_S)
+    return late_event_report(events(spark, base), LENGTH_S, SLIDE_S, DELAY_S, event_tasks(spark, base))
 
 
 def run_window_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from rivulet.operators.windows import (
     count_window,
     cumulative_window_count,
     kept_events,
+    late_event_report,
     numbered_events,
     per_event_window,
     sliding_count_window,
@@ -58,6 +59,16 @@ def test_window_copies_stay_in_their_task(events):
             assert {(r.window_end.timestamp(), r.word): r.cnt for r in counts.collect()} == want
 
 
+def test_late_rows(spark):
+    rows = [(1, 12, "a", 13), (2, 12, "a", 80), (3, 12, "a", 95), (4, 19, "a", 5000), (5, 12, "b", 79), (6, 14, "a", None)]
+    df = spark.createDataFrame([(i, ts(t), w, a and ts(a)) for i, t, w, a in rows], "event_id long, ts timestamp, word string, arrived_at timestamp")
+    want = {(end, "a"): (sum(a is not None and a >= end + 60 for _, _, w, a in rows if w == "a"), 5) for end in range(20, 61, 10)}
+    dealt = late_event_report(df, 50, 10, 60, tasks=37)
+    assert dealt.rdd.getNumPartitions() == 37
+    for report in (dealt, late_event_report(df, 50, 10, 60)):
+        assert {(r.window_end.timestamp(), r.word): (r.late, r.cnt) for r in report.collect()} == want
+
+
 def test_every_event_in_length_over_slide_windows(events):
     per_event = sliding_time_window(events, 50, 10).groupBy("event_id").count()
     assert {r["count"] for r in per_event.collect()} == {5}
