@@ -33,12 +33,18 @@ def from_micros(us: Column) -> Column:
     return F.timestamp_micros(us)
 
 
-def kept_events(events: DataFrame, need_word: bool = True) -> DataFrame:
-    """Drop rows with a null ts (and null word), then keep one row per event_id."""
+def kept_events(events: DataFrame, need_word: bool = True, tasks: int | None = None) -> DataFrame:
+    """Drop rows with a null ts (and null word), then keep one row per event_id.
+
+    ``tasks`` is the number of tasks that look for copies, ``tasks_for`` the table
+    for instance. Without it Spark merges small partitions, and the rows that one
+    task sorts grow with the table.
+    """
     cond = F.col("ts").isNotNull()
     if need_word:
         cond = cond & F.col("word").isNotNull()
-    return events.where(cond).dropDuplicates(["event_id"])
+    kept = events.where(cond)
+    return (kept.repartition(tasks, "event_id") if tasks else kept).dropDuplicates(["event_id"])
 
 
 def sliding_time_window(events: DataFrame, length_s: int = 50, slide_s: int = 10) -> DataFrame:
@@ -102,12 +108,15 @@ def tumbling_time_window(events: DataFrame, length_s: int = 50, tasks: int | Non
     return window_word_count(events, length_s, length_s, tasks)
 
 
-def cumulative_window_count(counts: DataFrame) -> DataFrame:
+def cumulative_window_count(counts: DataFrame, tasks: int | None = None) -> DataFrame:
     """(window_end, word, cnt, total): running per-word totals over window ends, never reset.
 
     The window partitions by word over already-aggregated (window, word) rows,
     so a hot word's partition holds one row per window, not one per event.
+    ``tasks`` is as for ``kept_events``.
     """
+    if tasks:
+        counts = counts.repartition(tasks, "word")
     running = Window.partitionBy("word").orderBy("window_end").rowsBetween(Window.unboundedPreceding, 0)
     return counts.select("window_end", "word", "cnt", F.sum("cnt").over(running).alias("total"))
 

@@ -40,7 +40,7 @@ DELAY_S = 60
 
 
 def events(spark: SparkSession, base: str, need_word: bool = True) -> DataFrame:
-    return kept_events(read_table(spark, base, "word_events"), need_word)
+    return kept_events(read_table(spark, base, "word_events"), need_word, event_tasks(spark, base))
 
 
 def event_tasks(spark: SparkSession, base: str) -> int:
@@ -54,7 +54,7 @@ def window_top3_job(ev: DataFrame, length_s: int = LENGTH_S, slide_s: int = SLID
     per_window = top_n_report(window_top_n(counts, n), "window").select(
         "window_end", F.lit("window").alias("kind"), "report"
     )
-    running = cumulative_window_count(counts)
+    running = cumulative_window_count(counts, tasks)
     cumulative = top_n_report(cumulative_top_n(running, slide_s, n), "cumulative", length_s).select(
         "window_end", F.lit("cumulative").alias("kind"), "report"
     )
@@ -78,7 +78,7 @@ def run_window_word_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_cumulative_window_count(spark: SparkSession, base: str) -> DataFrame:
-    return cumulative_window_count(run_window_word_count(spark, base))
+    return cumulative_window_count(run_window_word_count(spark, base), event_tasks(spark, base))
 
 
 def run_window_top_n(spark: SparkSession, base: str) -> DataFrame:

@@ -49,6 +49,16 @@ def test_window_counts(events):
     assert {r.word: r.cnt for r in counts.collect()} == {"bb": 3, "aa": 2, "cc": 1}
 
 
+def test_tasks_bound_the_rows_sorted_at_once(spark):
+    rows = spark.range(600).select((F.col("id") % 200).alias("event_id"), F.timestamp_seconds(F.col("id") % 200).alias("ts"),
+                                   F.format_string("w%d", F.col("id") % 5).alias("word"))
+    kept = kept_events(rows, tasks=23)
+    running = cumulative_window_count(window_word_count(kept, 50, 10, 23), tasks=23)
+    assert kept.rdd.getNumPartitions() == running.rdd.getNumPartitions() == 23
+    assert sorted(kept.collect()) == sorted(kept_events(rows).collect())
+    assert sorted(running.collect()) == sorted(cumulative_window_count(window_word_count(kept_events(rows), 50, 10)).collect())
+
+
 def test_window_copies_stay_in_their_task(events):
     for length, slide in ((50, 10), (50, 50), (15, 10), (10, 30)):
         dealt = window_word_count(events, length, slide, tasks=37)
