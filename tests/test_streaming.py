@@ -5,8 +5,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from rivulet.operators.windows import cumulative_window_count, window_word_count
 from rivulet.sources.tables import SCHEMAS
-from rivulet.streaming.common import file_stream, read_batches, run_available
+from rivulet.streaming.common import WORD_GROUPS, file_stream, read_batches, run_available
 from rivulet.streaming.counters import CountWindows, EventTimeTicks
 from rivulet.streaming.ingest import MESSAGE_KEY, EachOnce
 from rivulet.streaming.windows import WindowOutputs, closed_window_counts, partial_counts, read_output
@@ -52,6 +53,22 @@ def test_window_stream_counts_rankings_and_restart(spark, tmp_path):
     assert at80 == [("bb", 15), ("cc", 11), ("aa", 10)]
 
 
+def test_many_words_share_states(spark, tmp_path):
+    src, ck, out = (str(tmp_path / name) for name in ("src", "ck", "out"))
+    words = spark.range(6000).select(F.col("id").alias("event_id"), F.timestamp_seconds(F.col("id") % 100 + 1).alias("ts"),
+                                     F.format_string("w%d", F.col("id") % 3000).alias("word"),
+                                     F.timestamp_seconds(F.col("id") % 100 + 1).alias("arrived_at")).withColumn("second", F.unix_seconds("ts"))
+    clock = spark.createDataFrame([(9999, None, None, ts(86_400))], SCHEMAS["word_events"])
+    for rows in (words.where("second < 60").drop("second"), words.where("second >= 60").drop("second"), clock):
+        rows.coalesce(1).write.mode("append").parquet(src)
+        run_available(closed_window_counts(file_stream(spark, src, SCHEMAS["word_events"])), ck, handler=WindowOutputs(out))
+    counts = read_output(spark, out, "counts", "window_end timestamp, word string, cnt bigint, total bigint")
+    want = cumulative_window_count(window_word_count(words))
+    assert sorted(counts.collect()) == sorted(want.select("window_end", "word", "cnt", "total").collect())
+    states = spark.read.format("statestore").option("operatorId", 0).load(ck)
+    assert "word_group" in states.select("key.*").columns and 0 < states.count() <= WORD_GROUPS < 3000
+
+
 def test_frequent_words_are_counted_before_they_meet(spark):
     # second k % 40, arriving up to 99 s later; every second row is the word "hot"
     rows = [("hot" if k % 2 else f"w{k % 7}", k % 40 * 10**6, (k % 40 + k % 100) * 10**6, ts(k)) for k in range(4000)]
