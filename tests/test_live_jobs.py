@@ -3,10 +3,12 @@
 import datetime as dt
 import random
 
+import pandas as pd
+
 from rivulet.operators.ticks import tick_timeline
 from rivulet.sources.tables import SCHEMAS
-from rivulet.streaming.bursts import bursts, runs_of, word_runs
-from rivulet.streaming.common import file_stream, run_available, write_batch
+from rivulet.streaming.bursts import bursts, follow_runs, runs_of, word_runs
+from rivulet.streaming.common import WORD_GROUPS, file_stream, run_available, write_batch
 from rivulet.streaming.timer import TimerLines, with_clock
 
 
@@ -69,3 +71,29 @@ def test_bursts_do_not_depend_on_arrival_or_expiry(spark, tmp_path):
     rows = [(k, random.randrange(3000), random.choice("aaab")) for k in range(160)]
     # With an idle time of 1 ms the state has always expired when the next part arrives.
     assert burst_stream(spark, tmp_path, [rows[:60], rows[60:110], rows[110:]], 25, 1) == expected(rows, 25)
+
+
+class HeldState:
+    """A group's state that is kept in memory, with a clock set by hand."""
+
+    exists, hasTimedOut, now = False, False, 0
+
+    def getCurrentProcessingTimeMs(self):
+        return self.now
+
+    def setTimeoutDuration(self, ms):
+        pass
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_words_share_states_and_expire_one_by_one(spark, tmp_path):
+    rows = [(k, k // 3000 * 8, f"w{k % 3000}") for k in range(6000)]
+    assert burst_stream(spark, tmp_path, [rows[:3000], rows[3000:]], 10, 10**9) == expected(rows, 10)
+    assert 0 < spark.read.format("statestore").load(str(tmp_path / "ck")).count() <= WORD_GROUPS < 3000
+
+    state, follow = HeldState(), follow_runs(10, 1000)
+    for state.now, word in ((0, "silent"), (600, "busy"), (1200, "busy")):
+        list(follow((0,), iter([pd.DataFrame({"word": [word], "part": [0], "us": [state.now], "event_id": [state.now]})]), state))
+    assert state.get[0] == ["busy"]
