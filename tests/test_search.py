@@ -75,6 +75,12 @@ def test_new_words(spark):
     assert got == want and any(w == "山高" for w, _, _ in got)
 
 
+def test_candidates_of_new_words_are_not_shuffled(spark):
+    rows, dictionary = spark.createDataFrame([("小溪流水",)], "str string"), spark.createDataFrame([("小溪",)], "word string")
+    plan = new_words(rows, dictionary)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(start#\d+, \d+\)", plan) and not re.search(r"hashpartitioning\(\w+#\d+, (word|before)#", plan)
+
+
 def test_live_fetch_goes_on(spark):
     def fetch(url):  # answers made up for the test
         if url == "hangs":
