@@ -15,12 +15,14 @@ from collections.abc import Callable, Iterable, Iterator
 from math import gcd
 from typing import Any, NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 from pyspark.sql.udtf import AnalyzeArgument, AnalyzeResult
 
 from rivulet.session import ship_package
@@ -230,16 +232,95 @@ def window_summary(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+class KeyState:
+    """The state of one key among others, used like Spark's ``GroupState``; clocks are those of the group."""
+
+    hasTimedOut = False
+
+    def __init__(self, value: tuple | None, group: GroupState):
+        self.getOption, self.group = value, group
+
+    @property
+    def exists(self) -> bool:
+        return self.getOption is not None
+
+    @property
+    def get(self) -> tuple:
+        if self.getOption is None:
+            raise ValueError("State is either not defined or has already been removed.")
+        return self.getOption
+
+    def update(self, value: tuple) -> None:
+        self.getOption = tuple(value)
+
+    def remove(self) -> None:
+        self.getOption = None
+
+    def getCurrentWatermarkMs(self) -> int:
+        return self.group.getCurrentWatermarkMs()
+
+    def getCurrentProcessingTimeMs(self) -> int:
+        return self.group.getCurrentProcessingTimeMs()
+
+
+def for_each_key(fn, keys: list[str], columns: list[str], out_names: list[str]):
+    """A state function for groups of keys that calls ``fn`` for each key with new rows."""
+
+    def update(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held: dict[tuple, tuple] = {}
+        if state.exists:
+            stored = state.get
+            held = dict(zip(zip(*stored[:len(keys)]), zip(*stored[len(keys):])))
+        rows: dict[tuple, list[pd.DataFrame]] = {}
+        for pdf in batches:
+            number = pdf.groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+            order = number.argsort(kind="stable")
+            pdf, edges = pdf[columns].iloc[order], np.flatnonzero(np.diff(number[order], prepend=-1))
+            firsts = pdf[keys].iloc[edges].astype(object)
+            found = firsts.where(firsts.notna(), None).itertuples(index=False, name=None)
+            for key, low, high in zip(found, edges, [*edges[1:], len(pdf)]):
+                rows.setdefault(key, []).append(pdf.iloc[low:high])
+        out = []
+        for key, parts in rows.items():
+            own = KeyState(held.pop(key, None), state)
+            out += fn(key, iter(parts), own)
+            if own.exists:
+                held[key] = own.get
+        if held:
+            state.update(tuple(map(list, (*zip(*held), *zip(*held.values())))))
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame({name: np.concatenate([pdf[name].to_numpy() for pdf in out]) for name in out_names})
+
+    return update
+
+
 def stateful_map(stream: DataFrame, keys: list[str], fn, out_schema: str, state_schema: str,
-                 mode: str = "update", timeout: str = "NoTimeout") -> DataFrame:
+                 mode: str = "update", timeout: str = "NoTimeout", groups: int | None = None) -> DataFrame:
     """Run user code with per-key state kept by Spark across micro-batches and restarts.
 
     ``fn(key, batches, state)`` follows ``applyInPandasWithState``: it reads
     and updates ``state`` and yields output frames of ``out_schema``. The
     state lives in the query's checkpoint, so a restart continues from it.
+
+    Spark takes milliseconds to hand over each key. With many different keys, let them
+    share ``groups`` states: ``fn`` is still called for each key, but Spark hands over
+    groups. A task then holds a group's rows of one micro-batch; keys must be texts and
+    can't time out.
     """
     ship_package(stream.sparkSession)
-    return stream.groupBy(*keys).applyInPandasWithState(fn, out_schema, state_schema, mode, timeout)
+    if groups is None:
+        return stream.groupBy(*keys).applyInPandasWithState(fn, out_schema, state_schema, mode, timeout)
+    if timeout != "NoTimeout":
+        raise ValueError("keys that share a state can't time out")
+    if any(stream.schema[k].dataType != StringType() for k in keys):  # pandas would turn whole numbers beside nulls into floats
+        raise ValueError("keys that share a state must be texts")
+    fields = [*[stream.schema[k] for k in keys], *StructType.fromDDL(state_schema)]
+    shared = StructType([StructField(f"c{k}", ArrayType(f.dataType)) for k, f in enumerate(fields)])
+    update = for_each_key(fn, keys, stream.columns, StructType.fromDDL(out_schema).names)
+    return stream.withColumn("key_group", F.pmod(F.hash(*keys), F.lit(groups))).groupBy("key_group").applyInPandasWithState(
+        update, out_schema, shared, mode, timeout)
 
 
 def running_counter(key: tuple, batches, state) -> Iterator[pd.DataFrame]:

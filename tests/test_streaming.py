@@ -3,8 +3,11 @@
 import collections
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rivulet.operators.udfs import stateful_map
 from rivulet.operators.windows import cumulative_window_count, window_word_count
 from rivulet.sources.tables import SCHEMAS
 from rivulet.streaming.common import WORD_GROUPS, file_stream, read_batches, run_available
@@ -134,3 +137,27 @@ def test_messages_of_a_lagging_partition_are_kept_and_copies_are_not(spark, tmp_
         run_available(file_stream(spark, src, schema), ck, handler=once)
     stored = once.read(spark.createDataFrame([], schema)).collect()
     assert sorted((r.topic_partition, r.msg_offset) for r in stored) == [(0, 1), (0, 2), (1, 1), (1, 3)]
+
+
+def test_keys_that_share_a_state(spark, tmp_path):
+    def last_rows(key, batches, state):
+        """Counts rows of each key; "bye" forgets it."""
+        seen, words = state.get[0] if state.exists else 0, []
+        for pdf in batches:
+            words += pdf["word"].tolist()
+        if "bye" in words:
+            state.remove()
+        else:
+            state.update((seen + len(words),))
+        yield pd.DataFrame({"user": [key[0]], "room": [key[1]], "seen": [seen + len(words)]})
+
+    schema = StructType.fromDDL("user string, room string, word string")
+    got = []
+    for rows in ([("a", "1", "x"), ("a", "1", "y"), ("a", "2", "x"), (None, "1", "x"), ("b", None, "x")],
+                 [("a", "1", "bye"), (None, "1", "x"), ("c", "7", "x"), ("b", None, "y")], [("a", "1", "x"), ("a", "2", "x")]):
+        write_file(spark, rows, schema, f"{tmp_path}/in")
+        stream = stateful_map(file_stream(spark, f"{tmp_path}/in", schema), ["user", "room"], last_rows,
+                              "user string, room string, seen long", "seen long", groups=2)
+        run_available(stream, f"{tmp_path}/ck", handler=lambda df, _: got.append(set(map(tuple, df.collect()))), output_mode="update")
+    assert [b for b in got if b] == [{("a", "1", 2), ("a", "2", 1), (None, "1", 1), ("b", None, 1)},
+                                     {("a", "1", 3), (None, "1", 2), ("c", "7", 1), ("b", None, 2)}, {("a", "1", 1), ("a", "2", 2)}]
