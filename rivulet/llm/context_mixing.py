@@ -16,6 +16,8 @@ last table refines the mixed probability to what was seen in such cases.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -130,8 +132,6 @@ class ContextMixer:
 
     def __init__(self, tables: list[np.ndarray], state: np.ndarray | None = None):
         self.tables = tables
-        self.odds = [log_odds(t[::2], t[1::2]) for t in tables]
-        self.known = [t[::2] + t[1::2] for t in tables[4:]]
         state = np.zeros(self.STATE) if state is None else state
         a, b, c = GATES * INPUTS ** 2, GATES * INPUTS * (INPUTS + 1), GATES * (INPUTS * (INPUTS + 1) + CELLS)
         self.curvature = state[:a].reshape(GATES, INPUTS, INPUTS) + np.eye(INPUTS)
@@ -140,6 +140,20 @@ class ContextMixer:
         self.start = start
         self.hits, self.cases = state[b:c].reshape(GATES, CELLS).copy(), state[c:].reshape(GATES, CELLS).copy()
 
+    @cached_property
+    def odds(self) -> list[np.ndarray]:
+        return [log_odds(t[::2], t[1::2]) for t in self.tables]
+
+    @cached_property
+    def known(self) -> list[np.ndarray]:
+        return [t[::2] + t[1::2] for t in self.tables[4:]]
+
+    def predictor(self) -> ContextMixer:
+        """The same mixer without the counts, which only learning needs."""
+        light = copy(self)
+        light.odds, light.known, light.tables = self.odds, self.known, []
+        return light
+
     def state(self) -> np.ndarray:
         moment = np.einsum("gij,gj->gi", self.curvature, self.weights) - self.start
         return np.concatenate([x.ravel() for x in (self.curvature - np.eye(INPUTS), moment, self.hits, self.cases)])

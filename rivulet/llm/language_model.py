@@ -4,17 +4,20 @@ A text is its words, lower-cased in A-Z and cut at ASCII white space, and one
 end token. The model (see ``context_mixing``) spells every word bit by bit, its
 opening given the word before it, so words it has never seen get a probability
 too and the order of words counts. It learns from all documents outside the held-out
-seventh: each task counts hashed contexts over its running texts in tables of
-fixed size, and only these tables are added up and shared. How often a word has
-occurred in the document so far is mixed in. Next to the score stands that of a
-unigram count model with add-one smoothing.
-
-For the unigram model the texts are turned into packed blocks: which word, by
-document and how often, sorted into buckets by a hash of the word. A bucket has
-all places of its words, so it can count each distinct word once and give every
-document its share. The number of buckets follows the size of the texts. The few
-thousand most frequent words would fill some buckets alone; they stay with their
-documents, and their counts are broadcast.
+seventh. Among words with the same opening, those that the document has had before
+become likelier. Next to the score stands that of a unigram count model with add-one
+smoothing.
+
+A first pass over the texts finds frequent words and counts which opening follows
+which word before, by classes of words before. A second one turns the texts into packed
+blocks: which word, by document and how often, sorted into buckets by a hash of the
+word. A bucket has all places of its words, so each different word is counted, learnt
+and spelled once, and every document gets its share. The number of buckets follows the
+size of the texts. The few thousand most frequent words would fill some buckets alone;
+they stay with their documents, and their counts are broadcast.
+
+Tasks that learn count hashed contexts in tables of fixed size, and only these tables
+are added up and shared.
 
 Null and empty texts consist of the end token. Rows that repeat a doc_id are
 scored one by one.
@@ -22,36 +25,40 @@ scored one by one.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.common import ROWS_AT_ONCE, crc_remainder, map_arrow, read_columns, saved, small_batches
-from rivulet.llm.context_mixing import ContextMixer, Spelled, count, empty_tables, openings, tails
+from rivulet.llm.context_mixing import ContextMixer, count, empty_tables, openings, tails
 
 FOLDS, HELD_OUT_FOLD = 7, 2
 # At most so many words are treated as frequent; a word that takes this part of the tokens always is.
 FREQUENT = 4096
-# Share of the predictor from the document so far.
-MEMORY_SHARE = 0.1
+# Weight of the model against the document so far, in words with the same opening.
+MODEL_WEIGHT = 100.0
+# Words before an opening are told apart by so many classes.
+CLASSES = 1 << 13
 # Bytes of text for each bucket of words.
 BUCKET_BYTES = 8 << 20
-BLOCK_DOCS = ROWS_AT_ONCE  # documents packed together
+BLOCK_DOCS = ROWS_AT_ONCE // 2  # documents packed together
 PART = 1 << 14  # table entries in one row when tables are added up
-LEARN_BYTES = 32 << 20  # text for each task that learns
-WORDS_AT_ONCE = 150_000  # different words that a task keeps
+LEARN_BYTES = 4 << 20  # different words for each task that learns
 TAILS_AT_ONCE = 30_000
 ADDED_FIRST = 64  # groups of tasks whose tables are added up before the rest
 DOCUMENTS, FREQUENT_WORDS = -2, -1  # in place of a bucket
 
-BLOCKS = "bucket int, held_out boolean, row array<long>, word array<int>, n array<int>, words binary, doc_id array<long>, score array<double>"
+BLOCKS = "block long, bucket int, held_out boolean, row array<long>, word array<int>, n array<int>, words binary, doc_id array<long>, score array<double>"
+VOCABULARY = "words binary, n array<long>"
+PARTS = "part int, tasks int, counts binary"
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -63,55 +70,113 @@ def is_held_out() -> Column:
     return F.coalesce(crc_remainder(F.col("doc_id"), FOLDS) == HELD_OUT_FOLD, F.lit(False))
 
 
-def frequent_words(docs: DataFrame) -> list[bytes]:
-    """Words that take a large part of the tokens anywhere; a word frequent over all is so in some task."""
+def numbered(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different tokens of some texts, the running tokens as numbers of these, and how many each text has."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    found = pc.ascii_split_whitespace(texts)
+    lengths = np.where(pc.binary_length(texts).to_numpy() > 0, pc.list_value_length(found).to_numpy(), 0).astype(np.int64)
+    words = found.flatten()
+    coded = words.filter(pc.greater(pc.binary_length(words), 0)).dictionary_encode()
+    names = [*coded.dictionary.cast(pa.binary()).to_pylist(), b""]
+    return names, np.insert(coded.indices.to_numpy().astype(np.int64), np.cumsum(lengths), len(names) - 1), lengths + 1
+
+
+def opening_codes(names: list[bytes], word: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Class of the word before and first byte, for each running token; a text begins as if after an end token."""
+    first = np.fromiter(((w or b" ")[0] for w in names), np.int64, len(names))
+    return (hashes % CLASSES)[np.concatenate([[len(names) - 1], word[:-1]])] * 256 + first[word]
+
+
+def hashed(names: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, names), np.int64, len(names))
+
+
+def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(k, BLOCK_DOCS) for batch in batches for k in range(0, len(batch), BLOCK_DOCS))
+
+
+def survey(docs: DataFrame, tasks: int) -> tuple[list[bytes], np.ndarray]:
+    """Frequent words, and how often each opening code occurs in training and in held-out texts.
+
+    A word is frequent that takes a large part of the tokens anywhere; a word frequent over all is so in some task.
+    """
 
     def each(batches):
         seen, total, drop_at = Counter(), 0, 1 << 17
-        for batch in batches:
-            for text in batch.column(0):
-                found = tokens(text.as_py())
-                seen.update(found)
-                total += len(found)
-                if len(seen) > drop_at:  # a word this rare so far can lose a tenth of the least count here
-                    seen = Counter({w: n for w, n in seen.items() if n > total / FREQUENT / 10})
+        codes = np.zeros(2 * CLASSES * 256)
+        for batch in blocks_of(batches):
+            names, word, lengths = numbered(batch.column(1))
+            seen.update(dict(zip(names, np.bincount(word, minlength=len(names)).tolist())))
+            total += len(word)
+            if len(seen) > drop_at:  # a word this rare so far can lose a tenth of the least count here
+                seen = Counter({w: n for w, n in seen.items() if n > total / FREQUENT / 10})
+            held = np.repeat(np.array(batch.column(0).to_pylist(), bool), lengths)
+            code, n = np.unique(opening_codes(names, word, hashed(names)) + held * (CLASSES * 256), return_counts=True)
+            codes[code] += n
         least = total / FREQUENT * 0.9
         found = {w: n for w, n in seen.items() if n >= least}
-        yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())],
-                                         names=["word", "n"])
+        nothing = {"part": pa.nulls(len(found), pa.int32()), "tasks": pa.nulls(len(found), pa.int32()), "counts": pa.nulls(len(found), pa.binary())}
+        yield pa.RecordBatch.from_pydict({"word": pa.array(list(found), pa.binary()), "n": pa.array(list(found.values()), pa.int64())} | nothing)
+        for part in in_parts(codes):
+            yield pa.RecordBatch.from_pydict({"word": pa.nulls(1, pa.binary()), "n": pa.nulls(1, pa.int64())} | dict(zip(part.schema.names, part.columns)))
+
+    found = saved(map_arrow(docs.select(is_held_out().alias("held_out"), "text"), each, f"word binary, n long, {PARTS}"), "word-survey")
+    top = found.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT)
+    codes = added_up(found.where("part IS NOT NULL").select("part", "tasks", "counts"), tasks, 2 * CLASSES * 256)
+    return [bytes(r.word) for r in top.collect()], codes.reshape(2, -1)
+
+
+def opening_scores(codes: np.ndarray) -> np.ndarray:
+    """log10 probability of every opening code that occurs, learnt from its occurrences in training."""
+    scores, tables = np.zeros(codes.shape[1]), empty_tables()
+    known, used = np.flatnonzero(codes[0]), np.flatnonzero(codes.sum(axis=0))
+    spelled = openings(known % 256, (known // 256).astype(np.uint64))
+    count(tables, spelled, codes[0][known])
+    mixer = ContextMixer([t.astype(np.float32) for t in tables])
+    mixer.learn(spelled, codes[0][known])
+    mixer = ContextMixer(mixer.tables, mixer.state())
+    scores[used] = mixer.log10(openings(used % 256, (used // 256).astype(np.uint64)), len(used))
+    return scores.astype(np.float32)
+
+
+def repeated(logs: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """What ``n`` uses of a word in a document add to its score, if the word's tail has the log10 probability ``logs``.
+
+    Each use counts the ones before it. The other part, how many words with this opening there
+    were before, depends on the document alone (see ``opened``).
+    """
+    again = np.repeat(np.arange(len(n)), n - 1)
+    before = np.arange(len(again)) - np.repeat(np.cumsum(n - 1) - (n - 1), n - 1) + 1
+    more = np.log10(MODEL_WEIGHT * 10.0 ** np.maximum(logs[again], -300) + before)
+    return np.log10(MODEL_WEIGHT) + logs + np.bincount(again, more, len(n))
 
-    top = map_arrow(docs.select("text"), each, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    with small_batches(docs.sparkSession):
-        return [bytes(r.word) for r in top.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
 
+def opened(code: np.ndarray, doc: np.ndarray, docs: int, scores: np.ndarray) -> np.ndarray:
+    """The score of each document's openings, less the weight of its words so far with the same opening."""
+    own, n = np.unique(doc * 256 + code % 256, return_counts=True)
+    weight = np.concatenate([[0], np.cumsum(np.log10(MODEL_WEIGHT + np.arange(n.max())))])
+    return np.bincount(doc, scores[code], docs) - np.bincount(own // 256, weight[n], docs)
 
-def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int, mixer: ContextMixer) -> DataFrame:
-    """The documents as packed rows: places of words by bucket, of frequent words, and the documents with their scores."""
+
+def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int, scores: np.ndarray) -> DataFrame:
+    """The documents as packed rows: places of words by bucket, of frequent words, and the documents with the scores of their openings."""
     shared = docs.sparkSession.sparkContext.broadcast({w: k for k, w in enumerate(frequent)})
-    model = docs.sparkSession.sparkContext.broadcast(mixer)
+    opening = docs.sparkSession.sparkContext.broadcast(scores)
 
     def each(batches):
-        row, scorer = TaskContext.get().partitionId() << 33, Scorer(model.value)
-        for batch in (whole.slice(k, BLOCK_DOCS) for whole in batches for k in range(0, len(whole), BLOCK_DOCS)):
-            numbers = defaultdict()
-            numbers.default_factory = numbers.__len__
-            doc_ids, held_out = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), bool)
-            rows, words, times, lengths = [], [], [], []
-            for k, text in enumerate(batch.column(2).to_pylist()):
-                found = tokens(text)
-                word, n = np.unique(np.fromiter(map(numbers.__getitem__, found), np.int32, len(found)), return_counts=True)
-                rows.append(np.full(len(word), k, np.int32))
-                words.append(word)
-                times.append(n.astype(np.int32))
-                lengths.append(len(found))
-            if not lengths:
+        row = TaskContext.get().partitionId() << 33
+        for batch in blocks_of(batches):
+            if not len(batch):
                 continue
-            scores = scorer.scores(batch.column(2).to_pylist())
-            at, word, n = map(np.concatenate, (rows, words, times))
-            lengths = np.array(lengths, np.int32)
-            names = list(numbers)
+            doc_ids, held_out = batch.column(0).to_pylist(), np.array(batch.column(1).to_pylist(), bool)
+            names, word, lengths = numbered(batch.column(2))
+            hashes, doc = hashed(names), np.repeat(np.arange(len(lengths)), lengths)
+            scores = opened(opening_codes(names, word, hashes), doc, len(lengths), opening.value)
+            own, n = np.unique(doc * len(names) + word, return_counts=True)
+            at, word = np.divmod(own, len(names))
+            n, lengths = n.astype(np.int32), lengths.astype(np.int32)
             often = np.fromiter((shared.value.get(w, -1) for w in names), np.int32, len(names))
-            bucket = np.fromiter((zlib.crc32(w) % buckets for w in names), np.int32, len(names))
+            bucket = hashes % buckets
             place = np.where(often[word] >= 0, FREQUENT_WORDS, bucket[word])
             out = []
             for held in (False, True):
@@ -129,10 +194,11 @@ def word_blocks(docs: DataFrame, frequent: list[bytes], buckets: int, mixer: Con
                         used, local = np.unique(word[part], return_inverse=True)
                         spelled = b" ".join([names[w] for w in used])
                     out.append((b, held, at[part].astype(np.int64) + row, local.astype(np.int32), n[part], spelled, None, None))
-            row += len(lengths)
-            types = [pa.int32(), pa.bool_(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 2, pa.binary(), pa.list_(pa.int64()), pa.list_(pa.float64())]
+            first, row = row, row + len(lengths)
+            out = [(first, *o) for o in out]
+            types = [pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int64()), *[pa.list_(pa.int32())] * 2, pa.binary(), pa.list_(pa.int64()), pa.list_(pa.float64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
-                                             names=["bucket", "held_out", "row", "word", "n", "words", "doc_id", "score"])
+                                             names=["block", "bucket", "held_out", "row", "word", "n", "words", "doc_id", "score"])
 
     return map_arrow(docs.select(F.col("doc_id").cast("long").alias("doc_id"), is_held_out().alias("held_out"), "text"), each, BLOCKS)
 
@@ -159,108 +225,41 @@ def vocabulary(blocks: DataFrame) -> DataFrame:
     """Words of the training texts with their counts, in packed rows (words, n); frequent words are not among them."""
 
     def each(table: pa.Table) -> pa.Table:
-        known = [(w, n) for w, n in counted(table)[0].items() if n]
-        parts = [known[k:k + 100_000] for k in range(0, len(known), 100_000)]
+        known = sorted((w, n) for w, n in counted(table)[0].items() if n)
+        parts = [known[k:k + TAILS_AT_ONCE] for k in range(0, len(known), TAILS_AT_ONCE)]
         return pa.table({"words": pa.array([b" ".join([w for w, _ in p]) for p in parts], pa.binary()),
                          "n": pa.array([[n for _, n in p] for p in parts], pa.list_(pa.int64()))})
 
     training = blocks.where("bucket >= 0 AND NOT held_out").select("bucket", "held_out", "word", "n", "words")
-    return training.groupBy("bucket").applyInArrow(each, "words binary, n array<long>")
-
-
-class Words:
-    """The different words that a task has met, by number: their texts, hashes, first bytes and how often they came."""
-
-    def __init__(self):
-        self.numbers = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
-        self.texts: list[bytes] = []
-        self.hashes, self.first, self.times = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The texts as running word numbers, and the number of words of each."""
-        found = [np.fromiter(map(self.numbers.__getitem__, tokens(text)), np.int64) for text in texts]
-        word = np.concatenate(found)
-        new = list(islice(self.numbers, len(self.texts), None))
-        self.texts += new
-        self.hashes = np.concatenate([self.hashes, np.fromiter(map(zlib.crc32, new), np.uint64, len(new))])
-        self.first = np.concatenate([self.first, np.fromiter(((w or b" ")[0] for w in new), np.int64, len(new))])
-        self.times = np.concatenate([self.times, np.zeros(len(new), np.int64)]) + np.bincount(word, minlength=len(self.texts))
-        return word, np.fromiter(map(len, found), np.int64, len(found))
-
-    def tails(self, start: int = 0) -> Iterator[tuple[np.ndarray, Spelled]]:
-        """(word numbers, their tails) of the words from ``start`` on, some at once; words that begin alike are together."""
-        order = np.array(sorted(range(start, len(self.texts)), key=lambda k: (self.texts[k][2::-1], self.texts[k])), np.int64)
-        for k in range(0, len(order), TAILS_AT_ONCE):
-            part = order[k:k + TAILS_AT_ONCE]
-            yield part, tails([self.texts[w] for w in part.tolist()])
-
-    def openings(self, word: np.ndarray, lengths: np.ndarray) -> tuple[Spelled, np.ndarray, np.ndarray]:
-        """The different openings of running words, which of them stands at each place, and how often each does."""
-        before = np.concatenate([[0], word[:-1] + 1])
-        before[np.cumsum(lengths) - lengths] = 0
-        different, place, times = np.unique(before * 256 + self.first[word], return_inverse=True, return_counts=True)
-        return openings(different % 256, np.concatenate([[np.uint64(0)], self.hashes])[different // 256]), place, times
-
-
-def learn_words(batches, learn: Callable[[Spelled, np.ndarray], None]) -> None:
-    """Hand all openings and tails of running texts to ``learn``, equal ones together."""
-    words = Words()
+    return training.groupBy("bucket").applyInArrow(each, VOCABULARY)
+
+
+def tail_scores(mixer: ContextMixer, words: list[bytes]) -> np.ndarray:
+    """log10 probability of what follows the first byte of each word."""
+    parts = [words[k:k + TAILS_AT_ONCE] for k in range(0, len(words), TAILS_AT_ONCE)]
+    return np.concatenate([np.zeros(0), *(mixer.log10(tails(part), len(part)) for part in parts)])
+
+
+def spelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The tails of packed words, with the counts of the words."""
     for batch in batches:
-        for k in range(0, len(batch), BLOCK_DOCS):
-            found, _, times = words.openings(*words.read(batch.column(0).slice(k, BLOCK_DOCS).to_pylist()))
-            learn(found, times)
-            if len(words.texts) > WORDS_AT_ONCE:
-                for part, found in words.tails():
-                    learn(found, words.times[part])
-                words = Words()
-    for part, found in words.tails():
-        learn(found, words.times[part])
-
-
-class Scorer:
-    """Scores running texts; tails of words that it has met are kept."""
-
-    def __init__(self, mixer: ContextMixer):
-        self.mixer, self.words, self.tails = mixer, Words(), np.zeros(0)
-
-    def scores(self, texts: list[str | None]) -> np.ndarray:
-        """log10 probability of each text; words that it already had are remembered."""
-        if len(self.words.texts) > WORDS_AT_ONCE:
-            self.words, self.tails = Words(), np.zeros(0)
-        word, lengths = self.words.read(texts)
-        known = len(self.tails)
-        self.tails = np.concatenate([self.tails, np.zeros(len(self.words.texts) - known)])
-        for part, found in self.words.tails(known):
-            self.tails[part] = self.mixer.log10(found, len(part))
-        found, place, times = self.words.openings(word, lengths)
-        mixed = self.mixer.log10(found, len(times))[place] + self.tails[word]
-
-        doc = np.repeat(np.arange(len(lengths)), lengths)
-        own = doc * (word.max() + 1) + word
-        order = np.argsort(own, kind="stable")
-        first = np.flatnonzero(np.diff(own[order], prepend=-1))
-        seen = np.empty(len(own))
-        seen[order] = np.arange(len(own)) - np.repeat(first, np.diff([*first, len(own)]))
-        so_far = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        again = MEMORY_SHARE * seen / np.maximum(so_far, 1) + np.where(so_far, 1 - MEMORY_SHARE, 1) * 10.0 ** np.maximum(mixed, -300)
-        return np.bincount(doc, np.where(seen > 0, np.log10(again), np.where(so_far, np.log10(1 - MEMORY_SHARE), 0) + mixed), len(lengths))
-
-
-def fit_tables(texts: DataFrame, tasks: int) -> list[np.ndarray]:
-    """The predictors' tables over all training texts: one set per task, added up part by part."""
+        for words, n in zip(*batch.columns):
+            yield tails(words.as_py().split(b" ")), n.values.to_numpy()
+
+
+def in_parts(whole: np.ndarray, start: int = 0) -> Iterator[pa.RecordBatch]:
+    """The counts of a task, which stand at ``start`` among all its counts, to be added up part by part."""
+    group = TaskContext.get().partitionId() % ADDED_FIRST
+    for k in range(0, len(whole), PART):
+        counts = whole[k:k + PART]
+        if counts.any():  # most counts are small
+            counts = counts.astype(np.uint16 if counts.max() < 1 << 16 else np.float32)
+            yield pa.RecordBatch.from_pydict({"part": pa.array([(start + k) // PART], pa.int32()), "tasks": pa.array([group], pa.int32()),
+                                              "counts": pa.array([counts.tobytes()], pa.binary())})
 
-    def each(batches):
-        tables, group = empty_tables(), TaskContext.get().partitionId() % ADDED_FIRST
-        learn_words(batches, lambda found, times: count(tables, found, times))
-        whole = np.concatenate([t.astype(np.float32) for t in tables])
-        del tables
-        for k in range(0, len(whole), PART):
-            counts = whole[k:k + PART]
-            if counts.any():  # most counts are small
-                counts = counts.astype(np.uint16 if counts.max() < 1 << 16 else np.float32)
-                yield pa.RecordBatch.from_pydict({"part": pa.array([k // PART], pa.int32()), "tasks": pa.array([group], pa.int32()),
-                                                  "counts": pa.array([counts.tobytes()], pa.binary())})
+
+def added_up(parts: DataFrame, tasks: int, size: int) -> np.ndarray:
+    """The sum of the ``size`` counts that each of about so many tasks gives."""
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(PART)
@@ -268,17 +267,28 @@ def fit_tables(texts: DataFrame, tasks: int) -> list[np.ndarray]:
             total += unpacked(counts.as_py())
         return table.slice(0, 1).select(["part", "tasks"]).append_column("counts", pa.array([total.astype(np.float32).tobytes()], pa.binary()))
 
-    schema = "part int, tasks int, counts binary"
-    added = map_arrow(texts, each, schema)
     if tasks > ADDED_FIRST:
-        added = added.groupBy("part", "tasks").applyInArrow(add, schema)
-    tables = empty_tables()
-    whole = np.zeros(sum(map(len, tables)))
-    with small_batches(texts.sparkSession):
-        parts = added.groupBy("part").applyInArrow(add, schema).collect()
-    for r in parts:
-        whole[r.part * PART:(r.part + 1) * PART] = unpacked(r.counts)
-    return [t.astype(np.float32) for t in np.split(whole, np.cumsum([len(t) for t in tables])[:-1])]
+        parts = parts.groupBy("part", "tasks").applyInArrow(add, PARTS)
+    whole = np.zeros(size)
+    with small_batches(parts.sparkSession):
+        for r in parts.groupBy("part").applyInArrow(add, PARTS).collect():
+            whole[r.part * PART:(r.part + 1) * PART] = unpacked(r.counts)
+    return whole
+
+
+def fit_tables(words: DataFrame, tasks: int) -> list[np.ndarray]:
+    """The predictors' tables over all training words: one set per task, added up part by part."""
+
+    def each(batches):
+        tables = empty_tables()
+        for found, times in spelled_words(batches):
+            count(tables, found, times)
+        for table, end in zip(tables, ends.tolist()):
+            yield from in_parts(table, end - len(table))
+
+    ends = np.cumsum([len(t) for t in empty_tables()])
+    whole = added_up(map_arrow(words, each, PARTS), tasks, int(ends[-1]))
+    return [t.astype(np.float32) for t in np.split(whole, ends[:-1])]
 
 
 def unpacked(counts: bytes) -> np.ndarray:
@@ -286,19 +296,20 @@ def unpacked(counts: bytes) -> np.ndarray:
     return np.frombuffer(counts, np.uint16 if len(counts) == 2 * PART else np.float32)
 
 
-def fit_mixer(texts: DataFrame, tasks: int) -> ContextMixer:
-    """The model: tables first, then weights and refinements, learnt by every task from its texts and added up."""
-    tables = fit_tables(texts, tasks)
-    shared = texts.sparkSession.sparkContext.broadcast(tables)
+def fit_mixer(words: DataFrame, tasks: int) -> ContextMixer:
+    """The model: tables first, then weights and refinements, learnt by every task from its words and added up."""
+    tables = fit_tables(words, tasks)
+    shared = words.sparkSession.sparkContext.broadcast(tables)
 
     def each(batches):
         mixer = ContextMixer(shared.value)
-        learn_words(batches, mixer.learn)
+        for found, times in spelled_words(batches):
+            mixer.learn(found, times)
         yield pa.RecordBatch.from_arrays([pa.array(range(mixer.STATE), pa.int32()), pa.array(mixer.state())], names=["k", "value"])
 
     state = np.zeros(ContextMixer.STATE)
-    with small_batches(texts.sparkSession):
-        learnt = map_arrow(texts, each, "k int, value double").groupBy("k").agg(F.sum("value")).collect()
+    with small_batches(words.sparkSession):
+        learnt = map_arrow(words, each, "k int, value double").groupBy("k").agg(F.sum("value")).collect()
     for k, value in learnt:
         state[k] = value
     return ContextMixer(tables, state)
@@ -313,10 +324,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     sc = docs.sparkSession.sparkContext
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
-    frequent = frequent_words(docs)
-    tasks = 1 + size // LEARN_BYTES  # each hands over a set of tables
-    mixer = fit_mixer(docs.where(~is_held_out()).select("text").coalesce(tasks), tasks)
-    blocks = saved(word_blocks(docs, frequent, buckets, mixer), "word-blocks")
+    frequent, codes = survey(docs, buckets)
+    blocks = saved(word_blocks(docs, frequent, buckets, opening_scores(codes)), "word-blocks")
 
     training = blocks.where("NOT held_out")
     n_train = training.where(F.col("bucket") == DOCUMENTS).agg(
@@ -333,44 +342,61 @@ def score_documents(docs: DataFrame) -> DataFrame:
     for k, n in map_arrow(rows, frequent_counts, "k int, n double").groupBy("k").agg(F.sum("n")).collect():
         times[k] = n
 
-    distinct = (vocabulary(blocks).agg(F.sum(F.size("n"))).first()[0] or 0) + int((times > 0).sum())
-    often = sc.broadcast(times)
+    often_used = docs.sparkSession.createDataFrame([(b" ".join(frequent), times.tolist())] if frequent else [], VOCABULARY)
+    words = saved(vocabulary(blocks).unionByName(often_used), "vocabulary")
+    distinct, length = words.agg(F.sum(F.size(F.filter("n", lambda n: n > 0))), F.sum(F.octet_length("words"))).first()
+    distinct, tasks = distinct or 0, 1 + (length or 0) // LEARN_BYTES  # each hands over a set of tables
+    mixer = fit_mixer(words.coalesce(tasks), tasks)
+    model, often = sc.broadcast(mixer.predictor()), sc.broadcast((times, tail_scores(mixer, frequent)))
 
-    def shares(block: tuple, word: np.ndarray, times: np.ndarray) -> list[np.ndarray]:
+    def shares(block: tuple, word: np.ndarray, times: np.ndarray, tail: np.ndarray) -> list[np.ndarray]:
         """What the words of a block (row, n; sorted by row) add to each document."""
         row, n = (c.values.to_numpy() for c in block)
         at = np.flatnonzero(np.diff(row, prepend=-1))
-        parts = n * (times[word] > 0), n * np.log10(times[word] + 1)
+        parts = n * (times[word] > 0), n * np.log10(times[word] + 1), repeated(tail[word], n)
         return [row[at], *(np.add.reduceat(x, at) for x in parts)]
 
-    def packed(parts: list) -> dict:
-        names = ("row", "n_known", "logs")
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return dict(zip(names, map(pa.array, columns)))
+    def packed(block: list[int], parts: list) -> dict:
+        """One row for each block, so that the rows don't multiply with the buckets."""
+        columns = zip(*parts) if parts else [[]] * 4
+        kinds = {"row": pa.int64(), "n_known": pa.int64(), "logs": pa.float64(), "score": pa.float64()}
+        return {"block": pa.array(block, pa.int64())} | {
+            name: pa.array([x.astype(kind.to_pandas_dtype()) for x in c], pa.list_(kind)) for (name, kind), c in zip(kinds.items(), columns)}
 
     def bucket_shares(table: pa.Table) -> pa.Table:
         counts, local = counted(table)
-        times = np.fromiter(counts.values(), np.int64, len(counts))
+        times, tail = np.fromiter(counts.values(), np.int64, len(counts)), tail_scores(model.value, list(counts))
         blocks = zip(*(table.column(c) for c in ("row", "n")))
-        return pa.table(packed([shares(block, word, times) for block, word in zip(blocks, local)]))
+        return pa.table(packed(table.column("block").to_pylist(), [shares(block, word, times, tail) for block, word in zip(blocks, local)]))
 
     def frequent_shares(batches):
         for batch in batches:
             yield pa.RecordBatch.from_pydict(packed(
-                [shares(block, word.values.to_numpy(), often.value) for *block, word in zip(*batch.columns)]))
-
-    share = "row long, n_known long, logs double"
+                batch.column(0).to_pylist(), [shares(block, word.values.to_numpy(), *often.value) for *block, word in zip(*batch.columns[1:])]))
+
+    size_of_vocabulary = math.log10(n_train + distinct + 1)
+
+    def totals(table: pa.Table) -> pa.Table:
+        """The documents of a block with the sums of their shares."""
+        own = table.filter(pc.is_valid(table.column("doc_id")))
+        row, n_tokens = (pc.list_flatten(own.column(c)).to_numpy() for c in ("row", "n"))
+        order = np.argsort(row)
+        at = order[np.searchsorted(row[order], pc.list_flatten(table.column("row")).to_numpy())]
+        shared = table.filter(pc.is_valid(table.column("n_known")))
+        part = order[np.searchsorted(row[order], pc.list_flatten(shared.column("row")).to_numpy())]
+        n_known, logs = (np.bincount(part, pc.list_flatten(shared.column(c)).to_numpy(), len(row)) for c in ("n_known", "logs"))
+        held_out = np.repeat(own.column("held_out").to_numpy(), pc.list_value_length(own.column("doc_id")).to_numpy())
+        return pa.table({
+            "doc_id": pc.list_flatten(own.column("doc_id")), "held_out": pa.array(held_out.astype(bool)), "n_tokens": n_tokens.astype(np.int64),
+            "n_known": n_known.astype(np.int64), "train_tokens": np.full(len(row), n_train, np.int64), "base_score": logs - n_tokens * size_of_vocabulary,
+            "score": np.bincount(at, pc.list_flatten(table.column("score")).to_numpy(), len(row))})
+
+    share = "block long, row array<long>, n_known array<long>, logs array<double>, score array<double>"
     by_word = blocks.where("bucket >= 0").groupBy("bucket").applyInArrow(bucket_shares, share).unionByName(
-        map_arrow(blocks.where(F.col("bucket") == FREQUENT_WORDS).select("row", "n", "word"), frequent_shares, share))
-    documents = blocks.where(F.col("bucket") == DOCUMENTS).select(
-        "held_out", F.explode(F.arrays_zip("row", "doc_id", "n", "score")).alias("d")).select("d.row", "d.doc_id", "held_out", F.col("d.n").alias("n_tokens"), "d.score")
-    return (
-        documents.unionByName(by_word, allowMissingColumns=True).groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").cast("long").alias("n_tokens"),
-             F.sum("n_known").alias("n_known"), F.sum("logs").alias("logs"), F.sum("score").alias("score"))
-        .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(n_train).cast("long").alias("train_tokens"),
-                (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(n_train + distinct + 1)))).alias("base_score"), "score")
-    )
+        map_arrow(blocks.where(F.col("bucket") == FREQUENT_WORDS).select("block", "row", "n", "word"), frequent_shares, share))
+    documents = blocks.where(F.col("bucket") == DOCUMENTS).select("block", "held_out", "row", "doc_id", "n", "score")
+    return documents.unionByName(by_word, allowMissingColumns=True).groupBy("block").applyInArrow(
+        totals, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def run_language_model(spark: SparkSession, folder: str) -> DataFrame:

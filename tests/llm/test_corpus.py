@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -16,7 +17,7 @@ from rivulet.llm.alignment import split_words
 from rivulet.llm.decontamination import contaminated
 from rivulet.llm.exact_dedup import deduplicate, new_index
 from rivulet.llm.html_text import main_text
-from rivulet.llm.language_model import score_documents, tokens
+from rivulet.llm.language_model import numbered, score_documents, tokens, vocabulary, word_blocks
 from rivulet.llm.license_scan import notices, scan_licenses, template_index
 from rivulet.llm.license_templates import all_templates
 from rivulet.llm.piece_encoding import encode_pieces, read_model
@@ -193,6 +194,23 @@ def test_scores_of_the_language_model(docs):
         assert math.isfinite(got[k].score) and got[k].score < 0
 
 
+def test_numbered_tokens():
+    texts = [None, "", " \t\n", "One  oNE\x0btwo\x0c", "\x00 Ä ä\u00a0b \u2003 end\r\n", "one"]
+    names, word, lengths = numbered(pa.array(texts, pa.string()))
+    found = [[names[w] for w in part] for part in np.split(word, np.cumsum(lengths)[:-1])]
+    assert found == [tokens(text) for text in texts] and len(set(names)) == len(names)
+
+
+def test_language_model_learns_each_word_once(spark):
+    # Words made up for the test: every document has all of them, so tasks would each learn them again.
+    texts = [(k, " ".join(f"word{j}" for j in range(200))) for k in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(6)
+    blocks = word_blocks(docs, [b""], 3, np.zeros(1 << 21, np.float32))
+    words = [w for r in vocabulary(blocks).collect() for w in zip(bytes(r.words).split(b" "), r.n)]
+    training = sum(zlib.crc32(str(k).encode()) % 7 != 2 for k in range(60))
+    assert sorted(words) == sorted((f"word{j}".encode(), training) for j in range(200))
+
+
 def test_order_of_words_counts_in_the_language_model(spark):
     held = [k for k in range(100) if zlib.crc32(str(k).encode()) % 7 == 2][:2]
     texts = {k: " ".join(WORDS * 3) for k in range(100)} | {held[1]: " ".join(WORDS[::-1] * 3)}
